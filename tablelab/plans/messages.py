@@ -8,14 +8,19 @@ steps that follow (tokenising, per-message term counts) reuse that layout.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.dates import calendar_parts
+from tablelab.functions.keys import is_train
 from tablelab.functions.labels import char_count, known_label, normalized_label, spam_indicator
 from tablelab.operators import text as tx
 from tablelab.operators.cleaning import dedupe
-from tablelab.sources.tables import read_table
+from tablelab.operators.features import assemble
+from tablelab.operators.metrics import correct_counts
+from tablelab.operators.models import fit_logistic
+from tablelab.sources.tables import read_table, run_folder
 
 
 def distinct_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,6 +148,57 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str, rsd: float = 0.0
     )
 
 
+def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct messages with text and a ham/spam label: (msg_id, text, label, length)."""
+    df = messages_with_text(spark, base_dir).where(known_label("label"))
+    return df.select(
+        "msg_id", "text", spam_indicator("label").alias("label"), char_count("text").cast("double").alias("length")
+    )
+
+
+def fit_spam_features(train: DataFrame, vocab_size: int = tx.DEFAULT_VOCAB_SIZE):
+    """Fit vocabulary and IDF weights on training messages only."""
+    terms = tx.remove_stop_words(tx.tokenize(train, "text"), "tokens", "filtered")
+    counts = CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=vocab_size).fit(terms)
+    idf = IDF(inputCol="tf", outputCol="tf_idf").fit(counts.transform(terms))
+    return counts, idf
+
+
+def spam_features(df: DataFrame, counts, idf) -> DataFrame:
+    """TF-IDF of the filtered words plus text length, as one vector."""
+    terms = tx.remove_stop_words(tx.tokenize(df, "text"), "tokens", "filtered")
+    weighted = idf.transform(counts.transform(terms))
+    return assemble(weighted, ["tf_idf", "length"], "features")
+
+
+def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Train a TF-IDF + length logistic spam model, report per-class held-out accuracy.
+
+    The split comes first, so the vocabulary and the IDF weights are learned
+    from training messages only and no test word leaks into the features. The
+    training features are cached for the iterative fit and then released.
+    Right and wrong held-out counts are written as a report.
+    """
+    data = labelled_messages(spark, base_dir)
+    train, test = data.where(is_train("msg_id")), data.where(~is_train("msg_id"))
+    counts, idf = fit_spam_features(train)
+    train_x = spam_features(train, counts, idf).select("features", "label").cache()
+    try:
+        model = fit_logistic(train_x, max_iter=100, tol=1e-6)
+    finally:
+        train_x.unpersist()
+    scored = model.transform(spam_features(test, counts, idf)).select("msg_id", "label", "prediction")
+    out = report_dir or run_folder(spark, "spam_detection")
+    scored.write.parquet(f"{out}/test_predictions")
+    scored = spark.read.parquet(f"{out}/test_predictions")
+    correct_counts(scored).write.parquet(f"{out}/test_correct_counts")
+    hit = F.when(F.col("label") == F.col("prediction"), F.lit(1)).otherwise(F.lit(0))
+    per = scored.groupBy(F.when(F.col("label") == 1.0, "spam").otherwise("ham").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum(hit).cast("long").alias("n_correct")
+    )
+    return per.withColumn("pct_correct", F.lit(100.0) * F.col("n_correct") / F.col("n_messages"))
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views by name.
 _DISTINCT = "(SELECT DISTINCT msg_id, received_at, sender, label, text FROM messages)"
 _WS_CHARS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
