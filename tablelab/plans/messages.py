@@ -8,7 +8,9 @@ steps that follow (tokenising, per-message term counts) reuse that layout.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,7 @@ from tablelab.functions.keys import is_train
 from tablelab.functions.labels import char_count, known_label, normalized_label, spam_indicator
 from tablelab.operators import text as tx
 from tablelab.operators.cleaning import dedupe
-from tablelab.operators.features import assemble
 from tablelab.operators.metrics import correct_counts
-from tablelab.operators.models import fit_logistic
 from tablelab.sources.tables import read_table, run_folder
 
 
@@ -149,45 +149,49 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str, rsd: float = 0.0
 
 
 def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct messages with text and a ham/spam label: (msg_id, text, label, length)."""
+    """Distinct messages with text and a ham/spam label: (msg_id, received_at, text, label)."""
     df = messages_with_text(spark, base_dir).where(known_label("label"))
-    return df.select(
-        "msg_id", "text", spam_indicator("label").alias("label"), char_count("text").cast("double").alias("length")
-    )
+    return df.select("msg_id", "received_at", "text", spam_indicator("label").alias("label"))
+
+
+def spam_pipeline(vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> Pipeline:
+    """Text length plus TF-IDF of stop-word-filtered words into a logistic model.
 
+    Every stage is a JVM transformer or estimator, so the fitted pipeline
+    scores batches and streams alike, and it can be saved and reloaded.
+    """
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement="SELECT *, CAST(char_length(text) AS DOUBLE) AS length FROM __THIS__"),
+            Tokenizer(inputCol="text", outputCol="tokens"),
+            StopWordsRemover(inputCol="tokens", outputCol="filtered", stopWords=list(tx.ENGLISH_STOP_WORDS)),
+            CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=vocab_size),
+            IDF(inputCol="tf", outputCol="tf_idf"),
+            VectorAssembler(inputCols=["tf_idf", "length"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100, tol=1e-6),
+        ]
+    )
 
-def fit_spam_features(train: DataFrame, vocab_size: int = tx.DEFAULT_VOCAB_SIZE):
-    """Fit vocabulary and IDF weights on training messages only."""
-    terms = tx.remove_stop_words(tx.tokenize(train, "text"), "tokens", "filtered")
-    counts = CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=vocab_size).fit(terms)
-    idf = IDF(inputCol="tf", outputCol="tf_idf").fit(counts.transform(terms))
-    return counts, idf
 
+def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """Fit the spam pipeline on the training part of the labelled messages.
 
-def spam_features(df: DataFrame, counts, idf) -> DataFrame:
-    """TF-IDF of the filtered words plus text length, as one vector."""
-    terms = tx.remove_stop_words(tx.tokenize(df, "text"), "tokens", "filtered")
-    weighted = idf.transform(counts.transform(terms))
-    return assemble(weighted, ["tf_idf", "length"], "features")
+    The vocabulary and IDF weights are learned from training messages only.
+    """
+    train = labelled_messages(spark, base_dir).where(is_train("msg_id"))
+    return spam_pipeline().fit(train)
 
 
 def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Train a TF-IDF + length logistic spam model, report per-class held-out accuracy.
+    """Train the spam model, then report per-class accuracy on held-out messages.
 
-    The split comes first, so the vocabulary and the IDF weights are learned
-    from training messages only and no test word leaks into the features. The
-    training features are cached for the iterative fit and then released.
-    Right and wrong held-out counts are written as a report.
+    The split comes first, so no test word leaks into the vocabulary or the
+    weights. Held-out predictions and right/wrong counts are written as a
+    report; the per-class table is computed from the written predictions.
     """
-    data = labelled_messages(spark, base_dir)
-    train, test = data.where(is_train("msg_id")), data.where(~is_train("msg_id"))
-    counts, idf = fit_spam_features(train)
-    train_x = spam_features(train, counts, idf).select("features", "label").cache()
-    try:
-        model = fit_logistic(train_x, max_iter=100, tol=1e-6)
-    finally:
-        train_x.unpersist()
-    scored = model.transform(spam_features(test, counts, idf)).select("msg_id", "label", "prediction")
+    model = train_spam_model(spark, base_dir)
+    test = labelled_messages(spark, base_dir).where(~is_train("msg_id"))
+    scored = model.transform(test).select("msg_id", "label", "prediction")
     out = report_dir or run_folder(spark, "spam_detection")
     scored.write.parquet(f"{out}/test_predictions")
     scored = spark.read.parquet(f"{out}/test_predictions")
