@@ -7,8 +7,11 @@ here use plans that stay parallel:
 - ``top_n``: ``orderBy().limit(n)`` plans as a per-partition top-k merge.
 - ``with_position``: a range-partitioned sort, materialised once, whose
   partition sizes give each partition's offset.
-- ``first_by_group`` / ``second_by_group``: partial (map-side) aggregation of
-  ``max(struct)``, so a hot group is combined before it is shuffled.
+- ``first_by_group``: partial (map-side) aggregation of ``max(struct)``, so a
+  hot group is combined before it is shuffled.
+- ``top_k_by_group``: ``row_number() <= k`` per group, which Spark plans
+  with a partial group limit before the shuffle, so each map task forwards
+  at most k rows of any group.
 """
 
 from __future__ import annotations
@@ -71,24 +74,17 @@ def first_by_group(df: DataFrame, keys: Sequence[str], rank: Sequence[Column], f
     return best.select(*keys, *[F.col(f"_best.{f}").alias(f) for f in fields])
 
 
-def second_by_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    row_key: Sequence[str],
-    rank: Sequence[Column],
-    fields: Sequence[str],
-) -> DataFrame:
-    """Per group, the second row by position under ``rank`` (largest first).
+def top_k_by_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
+    """Per group, the first ``k`` rows under ``order`` with their 1-based rank.
 
-    The first row of each group is found by aggregation and removed with an
-    anti join on the row's unique key; the largest remaining row is then the
-    second. Groups with one row give nothing. Both aggregations combine
-    map-side, and the anti join is keyed by the row key, not the group.
+    ``order`` should be total within a group (end it with a unique key).
+    The filter on ``row_number`` lets the optimizer insert a partial
+    ``WindowGroupLimit`` ahead of the exchange: every map task keeps only its
+    own top ``k`` rows of each group, so the shuffle moves at most
+    ``k * tasks`` rows for a group however large it is.
     """
-    key_fields = [k for k in row_key if k not in keys]
-    first = first_by_group(df, keys, rank, list(dict.fromkeys([*key_fields, *fields])))
-    rest = df.join(first.select(*keys, *key_fields), on=[*keys, *key_fields], how="left_anti")
-    return first_by_group(rest, keys, rank, fields)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(k))
 
 
 def day_number(c: str) -> Column:

@@ -7,7 +7,7 @@ raw SQL view first keeps one row per booking id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.numeric import format_fixed, half_up_sql
@@ -21,9 +21,16 @@ BOOKING_COLUMNS = ["booking_id", "company", "person", "sales"]
 MISSING_SUBSET = ["company", "person", "sales"]
 
 
-def distinct_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per booking id."""
-    return dedupe(read_table(spark, base_dir, "bookings"), ["booking_id"])
+def distinct_bookings(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """One row per booking id, optionally filtered first.
+
+    Re-sent rows are identical, so filtering before de-duplication gives the
+    same rows while letting the filter reach the scan.
+    """
+    df = read_table(spark, base_dir, "bookings")
+    if where is not None:
+        df = df.where(where)
+    return dedupe(df, ["booking_id"])
 
 
 def company_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,26 +59,26 @@ def sales_overall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bookings_drop_any(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings with company, person and sales all present (NaN is missing)."""
-    df = distinct_bookings(spark, base_dir).select(*BOOKING_COLUMNS)
-    return drop_missing(df, how="any", subset=MISSING_SUBSET)
+    raw = read_table(spark, base_dir, "bookings").select(*BOOKING_COLUMNS)
+    return dedupe(drop_missing(raw, how="any", subset=MISSING_SUBSET), ["booking_id"])
 
 
 def bookings_drop_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings with at least one of company, person and sales present."""
-    df = distinct_bookings(spark, base_dir).select(*BOOKING_COLUMNS)
-    return drop_missing(df, how="all", subset=MISSING_SUBSET)
+    raw = read_table(spark, base_dir, "bookings").select(*BOOKING_COLUMNS)
+    return dedupe(drop_missing(raw, how="all", subset=MISSING_SUBSET), ["booking_id"])
 
 
 def bookings_keep_thresh(spark: SparkSession, base_dir: str, thresh: int = 2) -> DataFrame:
     """Bookings with at least ``thresh`` present values among the three."""
-    df = distinct_bookings(spark, base_dir).select(*BOOKING_COLUMNS)
-    return drop_missing(df, thresh=thresh, subset=MISSING_SUBSET)
+    raw = read_table(spark, base_dir, "bookings").select(*BOOKING_COLUMNS)
+    return dedupe(drop_missing(raw, thresh=thresh, subset=MISSING_SUBSET), ["booking_id"])
 
 
 def bookings_drop_missing_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings whose sales is present, whatever else is missing."""
-    df = distinct_bookings(spark, base_dir).select(*BOOKING_COLUMNS)
-    return drop_missing(df, how="any", subset=["sales"])
+    raw = read_table(spark, base_dir, "bookings").select(*BOOKING_COLUMNS)
+    return dedupe(drop_missing(raw, how="any", subset=["sales"]), ["booking_id"])
 
 
 def bookings_fill_constant(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +112,7 @@ def company_share(spark: SparkSession, base_dir: str) -> DataFrame:
     company column is heavily skewed, so the small total table is broadcast
     after a size check rather than shuffling bookings by company.
     """
-    df = distinct_bookings(spark, base_dir).where(F.col("company").isNotNull())
+    df = distinct_bookings(spark, base_dir, F.col("company").isNotNull())
     totals = df.groupBy("company").agg(F.sum("sales").alias("company_total"))
     joined = join_lookup(df.select("booking_id", "company", "sales"), totals, ["company"])
     share = F.when(F.col("company_total") != F.lit(0.0), F.try_divide(F.col("sales"), F.col("company_total")))
@@ -113,7 +120,11 @@ def company_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bookings_sql_query(spark: SparkSession, base_dir: str, bound: float = 500.0) -> DataFrame:
-    """Raw bookings above ``bound`` through a named view and a SQL statement."""
+    """Raw bookings above ``bound`` through a named view and a SQL statement.
+
+    The view is the raw table, so repeated rows and padded names stay as
+    they are.
+    """
     read_table(spark, base_dir, "bookings").createOrReplaceTempView("bookings")
     return spark.sql(
         "SELECT booking_id, company, person, sales, booked_on FROM bookings WHERE sales > :bound",

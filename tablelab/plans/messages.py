@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.dates import calendar_parts
@@ -23,14 +23,21 @@ from tablelab.operators.metrics import correct_counts
 from tablelab.sources.tables import read_table, run_folder
 
 
-def distinct_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per msg_id."""
-    return dedupe(read_table(spark, base_dir, "messages"), ["msg_id"])
+def distinct_messages(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """One row per msg_id, optionally filtered first.
+
+    Repeated deliveries are identical, so a row filter may run before the
+    de-duplication; it then reaches the scan and shrinks the shuffle.
+    """
+    df = read_table(spark, base_dir, "messages")
+    if where is not None:
+        df = df.where(where)
+    return dedupe(df, ["msg_id"])
 
 
 def messages_with_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct messages whose text is present (the tokenisers need text)."""
-    return distinct_messages(spark, base_dir).where(F.col("text").isNotNull())
+    return distinct_messages(spark, base_dir, F.col("text").isNotNull())
 
 
 def message_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def message_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def length_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean text length for ham and for spam."""
-    df = distinct_messages(spark, base_dir).where(known_label("label") & F.col("text").isNotNull())
+    df = distinct_messages(spark, base_dir, known_label("label") & F.col("text").isNotNull())
     return df.groupBy(normalized_label("label").alias("label")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.avg(char_count("text")).alias("avg_length")
     )
@@ -128,7 +135,7 @@ def sender_spam_share(spark: SparkSession, base_dir: str) -> DataFrame:
     map-side, so that sender arrives at its reducer as one partial row per
     input partition.
     """
-    df = distinct_messages(spark, base_dir).where(F.col("sender").isNotNull() & known_label("label"))
+    df = distinct_messages(spark, base_dir, F.col("sender").isNotNull() & known_label("label"))
     agg = df.groupBy("sender").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(normalized_label("label") == F.lit("spam"), F.lit(1))).alias("n_spam"),
@@ -150,7 +157,7 @@ def approx_distinct_senders(spark: SparkSession, base_dir: str, rsd: float = 0.0
 
 def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct messages with text and a ham/spam label: (msg_id, received_at, text, label)."""
-    df = messages_with_text(spark, base_dir).where(known_label("label"))
+    df = distinct_messages(spark, base_dir, F.col("text").isNotNull() & known_label("label"))
     return df.select("msg_id", "received_at", "text", spam_indicator("label").alias("label"))
 
 

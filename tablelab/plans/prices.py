@@ -12,12 +12,12 @@ large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.numeric import format_fixed, half_up_sql, pearson, round_half_up
 from tablelab.operators.cleaning import dedupe
-from tablelab.operators.ranking import day_number, first_by_group, second_by_group, top_n
+from tablelab.operators.ranking import day_number, first_by_group, top_k_by_group, top_n
 from tablelab.operators.summaries import count_where, describe_numeric, percent_where
 from tablelab.sources.tables import read_table
 
@@ -26,9 +26,21 @@ NUMERIC_COLUMNS = ["open", "high", "low", "close", "volume", "adj_close"]
 ALL_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "adj_close"]
 
 
-def distinct_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (ticker, trade_date)."""
-    return dedupe(read_table(spark, base_dir, "daily_prices"), ["ticker", "trade_date"])
+def distinct_prices(
+    spark: SparkSession, base_dir: str, columns: list[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """One row per (ticker, trade_date), optionally filtered and projected.
+
+    Re-sent rows are identical, so a row filter gives the same result before
+    or after de-duplication; applying it first lets it reach the Parquet scan
+    and shrinks the shuffle.
+    """
+    df = read_table(spark, base_dir, "daily_prices")
+    if where is not None:
+        df = df.where(where)
+    if columns is not None:
+        df = df.select(*columns)
+    return dedupe(df, ["ticker", "trade_date"])
 
 
 def round_prices(df: DataFrame, digits: int = 2) -> DataFrame:
@@ -64,16 +76,16 @@ def monthly_average_close(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peak_high_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ticker, the earliest day holding the largest rounded high."""
-    df = round_prices(distinct_prices(spark, base_dir))
+    df = round_prices(distinct_prices(spark, base_dir, ["ticker", "trade_date", "high"]))
     rank = [F.col("high"), -day_number("trade_date")]
     return first_by_group(df, ["ticker"], rank, ["trade_date", "high"])
 
 
 def second_highest_high(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ticker, the second day by position when ordered by rounded high."""
-    df = round_prices(distinct_prices(spark, base_dir))
-    rank = [F.col("high"), -day_number("trade_date")]
-    return second_by_group(df, ["ticker"], ["ticker", "trade_date"], rank, ["trade_date", "high"])
+    df = round_prices(distinct_prices(spark, base_dir, ["ticker", "trade_date", "high"]))
+    top = top_k_by_group(df, ["ticker"], [F.col("high").desc(), F.col("trade_date").asc()], 2)
+    return top.where(F.col("rank") == 2).select("ticker", "trade_date", "high")
 
 
 def ticker_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,22 +118,19 @@ def prices_close_below(
     spark: SparkSession, base_dir: str, bound: float = 500.0, as_sql: bool = False
 ) -> DataFrame:
     """Days closing strictly below ``bound``; the predicate may be SQL text."""
-    df = distinct_prices(spark, base_dir)
     predicate = F.expr(f"close < {float(bound)!r}") if as_sql else F.col("close") < F.lit(float(bound))
-    return df.where(predicate).select("ticker", "trade_date", "open", "close")
+    return distinct_prices(spark, base_dir, ["ticker", "trade_date", "open", "close"], predicate)
 
 
 def prices_open_above_close_below(spark: SparkSession, base_dir: str, level: float = 200.0) -> DataFrame:
     """Days that opened above ``level`` and closed below it."""
-    df = distinct_prices(spark, base_dir)
     cond = (F.col("close") < F.lit(level)) & (F.col("open") > F.lit(level))
-    return df.where(cond).select("ticker", "trade_date")
+    return distinct_prices(spark, base_dir, ["ticker", "trade_date"], cond)
 
 
 def prices_low_equals(spark: SparkSession, base_dir: str, v: float = 197.16) -> DataFrame:
     """Days whose stored low equals ``v`` exactly."""
-    df = distinct_prices(spark, base_dir)
-    return df.where(F.col("low") == F.lit(float(v))).select(*ALL_COLUMNS)
+    return distinct_prices(spark, base_dir, ALL_COLUMNS, F.col("low") == F.lit(float(v)))
 
 
 def first_prices(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -137,7 +146,8 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     map-side, so memory does not grow with a ticker's row count; with the
     default accuracy the rank error is at most 1/10,000 of the rows.
     """
-    df = distinct_prices(spark, base_dir).where(F.col("close").isNotNull() & ~F.isnan("close"))
+    present = F.col("close").isNotNull() & ~F.isnan("close")
+    df = distinct_prices(spark, base_dir, ["ticker", "trade_date", "close"], present)
     q = df.groupBy("ticker").agg(F.percentile_approx("close", [0.5, 0.9], accuracy).alias("q"))
     return q.select("ticker", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 

@@ -81,12 +81,26 @@ def test_quantiles_within_rank_error(spark, mid_dir):
 
 
 def test_second_highest_takes_later_of_a_tie(spark):
-    from tablelab.operators.ranking import day_number, second_by_group
+    from tablelab.operators.ranking import day_number, first_by_group, top_k_by_group
 
     df = spark.createDataFrame(
         [("A", "2020-01-01", 5.0), ("A", "2020-01-03", 5.0), ("A", "2020-01-02", 4.0), ("B", "2020-01-01", 1.0)],
         "ticker string, d string, high double",
-    ).withColumn("trade_date", F.to_date("d"))
-    rank = [F.col("high"), -day_number("trade_date")]
-    rows = second_by_group(df, ["ticker"], ["ticker", "trade_date"], rank, ["trade_date", "high"]).collect()
+    ).withColumn("trade_date", F.to_date("d")).repartition(3)
+    top = top_k_by_group(df, ["ticker"], [F.col("high").desc(), F.col("trade_date").asc()], 2)
+    rows = top.where(F.col("rank") == 2).collect()
     assert [(r.ticker, str(r.trade_date), r.high) for r in rows] == [("A", "2020-01-03", 5.0)]
+    first = first_by_group(df, ["ticker"], [F.col("high"), -day_number("trade_date")], ["trade_date", "high"])
+    assert sorted((r.ticker, str(r.trade_date)) for r in first.collect()) == [("A", "2020-01-01"), ("B", "2020-01-01")]
+
+
+def test_top_k_with_one_hot_group(spark):
+    # One invented group holds most rows and is spread over many partitions.
+    rows = [("hot", i, float(i % 97)) for i in range(5000)] + [("cold", i, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, id long, v double").repartition(16)
+    from tablelab.operators.ranking import top_k_by_group
+
+    got = top_k_by_group(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 3).collect()
+    want = {"hot": sorted(rows[:5000], key=lambda r: (-r[2], r[1]))[:3], "cold": [rows[5002], rows[5001], rows[5000]]}
+    for g in ("hot", "cold"):
+        assert [(r.g, r.id, r.v) for r in sorted((r for r in got if r.g == g), key=lambda r: r["rank"])] == want[g]
