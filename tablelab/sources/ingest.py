@@ -59,6 +59,11 @@ def append_new_rows(
     if existing is not None:
         on = list(dict.fromkeys([*partition_by, *keys]))
         rows = rows.join(existing.select(*on), on, "left_anti")
+    if partition_by:
+        # Cluster rows of a partition value into few tasks (adaptive execution
+        # still splits an oversized one), so each date gets a few large files
+        # instead of one small file per task.
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
