@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -88,3 +89,21 @@ def standard_scale(df: DataFrame, input_col: str, output_col: str):
     A constant slot scales to 0.0.
     """
     return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=False, withStd=True).fit(df)
+
+
+def categorical_pipeline(numeric: Sequence[str], categorical: Sequence[str], model, output: str = "features") -> Pipeline:
+    """Index and one-hot encode categories, assemble them after the numbers, fit ``model``.
+
+    The stages are fitted once, on the rows given to ``fit``, and applied
+    unchanged to other rows; a category first seen at scoring time gets its
+    own slot instead of failing the job.
+    """
+    stages = []
+    encoded = []
+    for c in categorical:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}_index"], outputCols=[f"{c}_vec"], handleInvalid="keep"))
+        encoded.append(f"{c}_vec")
+    stages.append(VectorAssembler(inputCols=[*numeric, *encoded], outputCol=output, handleInvalid="skip"))
+    stages.append(model)
+    return Pipeline(stages=stages)

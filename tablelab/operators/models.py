@@ -31,29 +31,40 @@ from tablelab.operators.features import vector_values
 SEED = 42
 
 
-def fit_least_squares(train: DataFrame, features: str = "features", label: str = "label"):
+def least_squares(features: str = "features", label: str = "label") -> LinearRegression:
     """Ordinary least squares with an intercept and no penalty.
 
     Up to 4,096 features this solves the normal equations, aggregated in one
     pass, so the result is the exact minimiser rather than an iterate.
     """
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=0.0, elasticNetParam=0.0).fit(train)
+    return LinearRegression(featuresCol=features, labelCol=label, regParam=0.0, elasticNetParam=0.0)
 
 
-def fit_logistic(
-    train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 500, tol: float = 1e-10
-):
+def fit_least_squares(train: DataFrame, features: str = "features", label: str = "label"):
+    """Fit ``least_squares`` on ``train``."""
+    return least_squares(features, label).fit(train)
+
+
+def logistic(
+    features: str = "features", label: str = "label", max_iter: int = 500, tol: float = 1e-10
+) -> LogisticRegression:
     """Unpenalised binary logistic regression, threshold 0.5.
 
     The default tolerance is tight because the unpenalised optimum is the
     maximum-likelihood estimate, which is what the coefficients report; wide
     sparse inputs that only need predictions can pass a looser one.
     """
-    lr = LogisticRegression(
+    return LogisticRegression(
         featuresCol=features, labelCol=label, regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
         threshold=0.5,
     )
-    return lr.fit(train)
+
+
+def fit_logistic(
+    train: DataFrame, features: str = "features", label: str = "label", max_iter: int = 500, tol: float = 1e-10
+):
+    """Fit ``logistic`` on ``train``."""
+    return logistic(features, label, max_iter, tol).fit(train)
 
 
 def tree_classifier(kind: str, features: str = "features", label: str = "label", seed: int = SEED):

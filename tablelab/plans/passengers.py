@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.keys import is_train
 from tablelab.operators.features import assemble, index_strings, index_vector_categories as fit_vector_indexer
-from tablelab.operators.features import one_hot, vector_values
+from tablelab.operators.features import categorical_pipeline, one_hot, vector_values
 from tablelab.operators.metrics import exact_auc_value
-from tablelab.operators.models import fit_logistic, positive_probability
+from tablelab.operators.models import fit_logistic, logistic, positive_probability
 from tablelab.sources.tables import read_table
 
 SURVIVAL_FEATURES = ["pclass", "age", "sibsp", "parch", "fare"]
@@ -38,16 +38,9 @@ def index_vector_categories(spark: SparkSession, base_dir: str, max_categories:
     return model.transform(df).select("passenger_id", vector_values("indexed_vec").alias("indexed"))
 
 
-def survival_classification(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out size, survivors, correct predictions and exact ROC AUC."""
-    df = read_table(spark, base_dir, "passengers").dropna(subset=SURVIVAL_INPUTS)
-    ex = assemble(df, SURVIVAL_FEATURES).select(
-        "passenger_id", "features", F.col("survived").cast("double").alias("label")
-    )
-    model = fit_logistic(ex.where(is_train("passenger_id")))
-    scored = model.transform(ex.where(~is_train("passenger_id"))).select(
-        "label", "prediction", positive_probability().alias("score")
-    ).cache()
+def _held_out_report(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """n_test, n_survived, n_correct and exact AUC of scored held-out rows."""
+    scored = scored.select("label", "prediction", positive_probability().alias("score")).cache()
     counts = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(F.col("label") == 1.0, F.lit(1))).alias("n_survived"),
@@ -61,6 +54,31 @@ def survival_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def survival_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers complete in all eight model columns, label survived as double."""
+    df = read_table(spark, base_dir, "passengers").dropna(subset=SURVIVAL_INPUTS)
+    return df.withColumn("label", F.col("survived").cast("double"))
+
+
+def survival_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out size, survivors, correct predictions and exact ROC AUC (numeric features)."""
+    ex = assemble(survival_examples(spark, base_dir), SURVIVAL_FEATURES).select("passenger_id", "features", "label")
+    model = fit_logistic(ex.where(is_train("passenger_id")))
+    return _held_out_report(spark, model.transform(ex.where(~is_train("passenger_id"))))
+
+
+def survival_with_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As ``survival_classification`` with sex and port one-hot encoded in a pipeline.
+
+    Indexers and encoders are fitted on training rows only, together with the
+    model, and applied unchanged to the test rows.
+    """
+    ex = survival_examples(spark, base_dir)
+    pipeline = categorical_pipeline(SURVIVAL_FEATURES, ["sex", "embarked"], logistic())
+    model = pipeline.fit(ex.where(is_train("passenger_id")))
+    return _held_out_report(spark, model.transform(ex.where(~is_train("passenger_id"))))
+
+
 PASSENGER_AGE_TERMS_SQL = "SELECT passenger_id, age * 2 AS age_doubled, pow(age, 2) AS age_squared FROM passengers"
 ONE_HOT_EMBARKED_SQL = """
 WITH c AS (SELECT embarked, count(*) AS n FROM passengers WHERE embarked IS NOT NULL GROUP BY embarked),

@@ -219,3 +219,29 @@ def test_spam_detection_beats_ham_share(spark, mid_dir):
     n = sum(r.n_messages for r in rows.values())
     acc = sum(r.n_correct for r in rows.values()) / n
     assert acc > rows["ham"].n_messages / n
+
+
+def test_categorical_pipelines(spark, mid_dir, large_dir):
+    plain = passengers.survival_classification(spark, mid_dir).first()
+    cat = passengers.survival_with_categories(spark, mid_dir).first()
+    assert (cat.n_test, cat.n_survived) == (plain.n_test, plain.n_survived)
+    assert cat.auc > 0.5
+    line = {r.metric: r.value for r in ships.crew_regression_with_line(spark, large_dir).collect()}
+    base = {r.metric: r.value for r in ships.crew_regression(spark, large_dir).collect()}
+    assert line["test_rmse"] == pytest.approx(math.sqrt(line["test_mse"]))
+    assert line["test_rmse"] < base["test_rmse"] * 1.2
+
+
+def test_metrics_agree_with_mllib_evaluators(spark, mid_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    model, train, test = shoppers.spend_fit(spark, mid_dir)
+    scored = model.transform(test)
+    ours = metrics.regression_summary(scored).first()
+    for name in ("rmse", "r2", "mse"):
+        assert ours[name] == pytest.approx(RegressionEvaluator(metricName=name).evaluate(scored), rel=1e-9)
+    rows = colleges.decision_tree_classifier(spark, mid_dir).select("label", "prediction")
+    f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(rows)
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(rows)
+    assert metrics.weighted_f1(rows).first().weighted_f1 == pytest.approx(f1, rel=1e-9)
+    assert metrics.accuracy(rows).first().accuracy == pytest.approx(acc, rel=1e-9)
