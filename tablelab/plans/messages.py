@@ -185,8 +185,13 @@ def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 
     The vocabulary and IDF weights are learned from training messages only.
     """
-    train = labelled_messages(spark, base_dir).where(is_train("msg_id"))
-    return spam_pipeline().fit(train)
+    train = labelled_messages(spark, base_dir).where(is_train("msg_id")).persist()
+    try:
+        # The vocabulary, IDF and model fits each pass over the training rows;
+        # persisting them avoids repeating the scan and de-duplication.
+        return spam_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.labels import MESSAGE_CLASSES, char_count, clean_name, normalized_label
@@ -52,13 +52,43 @@ def append_new_rows(
 ) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
 
-    ``rows`` must already hold one row per key. Partition columns are added
-    to the join key so only the touched partitions are compared.
+    ``rows`` must already hold one row per key. For a partitioned table the
+    partition values the new rows touch (dates: a set bounded by the
+    calendar, not by the data) are collected first and the existing table is
+    read only in those partitions, so a small micro-batch never scans the
+    whole history. Partition columns are also part of the join key.
     """
     existing = read_if_exists(spark, path)
+    cached = False
     if existing is not None:
         on = list(dict.fromkeys([*partition_by, *keys]))
+        if partition_by:
+            rows = rows.persist()
+            cached = True
+            touched = rows.select(*partition_by).distinct().collect()
+            existing = existing.where(_partition_filter(partition_by, touched))
         rows = rows.join(existing.select(*on), on, "left_anti")
+    try:
+        _write(rows, path, partition_by)
+    finally:
+        if cached:
+            rows.unpersist()
+
+
+def _partition_filter(columns: Sequence[str], values) -> Column:
+    """Predicate selecting exactly the given partition value tuples."""
+    if len(columns) == 1:
+        return F.col(columns[0]).isin([v[0] for v in values]) if values else F.lit(False)
+    cond = F.lit(False)
+    for v in values:
+        term = F.lit(True)
+        for c, x in zip(columns, v):
+            term = term & (F.col(c) == F.lit(x))
+        cond = cond | term
+    return cond
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     if partition_by:
         # Cluster rows of a partition value into few tasks (adaptive execution
         # still splits an oversized one), so each date gets a few large files
