@@ -133,23 +133,42 @@ def capped_vocabulary(freq: DataFrame, size: int, min_docs: int = 1, term: str =
 
 
 def tf_idf(
-    per_doc: DataFrame,
-    n_docs: int,
+    docs: DataFrame,
+    id_col: str,
+    terms_col: str,
     vocab_size: int = DEFAULT_VOCAB_SIZE,
     min_docs: int = 1,
-    id_col: str = "doc_id",
     term: str = "term",
 ) -> DataFrame:
     """TF-IDF rows (id, term, tf, idf, tf_idf) with idf = ln((N+1)/(df+1)).
 
-    The vocabulary is the ``vocab_size`` most frequent terms; its size bound
-    is what allows broadcasting it to the per-document counts, so a term in
-    a third of all documents does not become one hot shuffle partition.
+    ``docs`` holds one row per document with its term array; N counts every
+    document, also those without terms. The whole computation is one plan:
+    each document adds a marker row (null term) to the frequency aggregation,
+    whose count is N; the vocabulary of the ``vocab_size`` most frequent
+    terms then gets N with a window over at most ``vocab_size + 1`` rows.
+    That size bound is what allows broadcasting the weights to the
+    per-document counts, so a term found in a third of all documents never
+    becomes one hot shuffle partition. Both branches read the same
+    de-duplicated input, which Spark computes once and reuses.
     """
-    freq = corpus_frequencies(per_doc, term)
-    vocab = capped_vocabulary(freq, vocab_size, min_docs, term)
-    weights = vocab.select(
-        term, F.log(F.lit(float(n_docs + 1)) / (F.col("doc_count") + F.lit(1.0))).alias("idf")
+    per_doc = term_counts(docs, id_col, terms_col, term)
+    # A marker row carries the document's term count; using the term column
+    # keeps its projection equal to the counting branch, so both share one
+    # de-duplicated input.
+    markers = docs.select(id_col, F.lit(None).cast("string").alias(term), F.size(terms_col).cast("long").alias("tf"))
+    freq = corpus_frequencies(per_doc.unionByName(markers), term)
+    is_marker = F.col(term).isNull()
+    # The marker group (doc_count = N) sorts first, so one top-k yields the
+    # vocabulary and N together.
+    head = (
+        freq.where(is_marker | (F.col("doc_count") >= F.lit(min_docs)))
+        .orderBy(is_marker.desc(), F.col("total_count").desc(), F.col(term).asc())
+        .limit(vocab_size + 1)
+    )
+    with_n = head.withColumn("_n", F.max(F.when(is_marker, F.col("doc_count"))).over(Window.partitionBy()))
+    weights = with_n.where(~is_marker).select(
+        term, F.log((F.col("_n") + F.lit(1.0)) / (F.col("doc_count") + F.lit(1.0))).alias("idf")
     )
     joined = per_doc.join(F.broadcast(weights), term)
     return joined.select(

@@ -116,10 +116,7 @@ def message_vocabulary(spark: SparkSession, base_dir: str, size: int = 10, min_d
 
 def message_tf_idf(spark: SparkSession, base_dir: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> DataFrame:
     """TF-IDF of every filtered term in every message."""
-    terms = message_terms(spark, base_dir)
-    n_docs = terms.count()
-    per_doc = tx.term_counts(terms, "msg_id", "filtered")
-    return tx.tf_idf(per_doc, n_docs, vocab_size, id_col="msg_id")
+    return tx.tf_idf(message_terms(spark, base_dir), "msg_id", "filtered", vocab_size)
 
 
 def message_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:

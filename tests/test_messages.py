@@ -99,11 +99,17 @@ def test_hashed_counts_match_brute_force(spark, mid_dir):
 
 def test_tf_idf_weights(spark):
     # Two invented documents: the shared term gets idf ln(3/3) = 0.
-    df = spark.createDataFrame([(1, ["spark", "fast", "fast"]), (2, ["spark"])], "doc_id long, terms array<string>")
-    per_doc = tx.term_counts(df, "doc_id", "terms")
-    rows = {(r.doc_id, r.term): (r.tf, r.idf) for r in tx.tf_idf(per_doc, 2).collect()}
-    assert rows[(1, "fast")] == (2.0, pytest.approx(tx.idf_value(2, 1)))
-    assert rows[(2, "spark")][1] == pytest.approx(0.0)
+    # Three invented documents, one without terms: N is 3.
+    df = spark.createDataFrame(
+        [(1, ["spark", "fast", "fast"]), (2, ["spark"]), (3, [])], "doc_id long, terms array<string>"
+    )
+    rows = {(r.doc_id, r.term): (r.tf, r.idf) for r in tx.tf_idf(df, "doc_id", "terms").collect()}
+    assert set(rows) == {(1, "spark"), (1, "fast"), (2, "spark")}
+    assert rows[(1, "fast")] == (2.0, pytest.approx(tx.idf_value(3, 1)))
+    assert rows[(2, "spark")][1] == pytest.approx(tx.idf_value(3, 2))
+    # Both terms occur twice; the tie goes to the smaller term.
+    capped = tx.tf_idf(df, "doc_id", "terms", vocab_size=1).collect()
+    assert {r.term for r in capped} == {"fast"}
 
 
 def test_distinct_senders_within_five_percent(spark, mid_dir):
