@@ -38,7 +38,7 @@ def train_test(df: DataFrame, key: str, seed: int = 42, train_percent: int = 70)
 
 
 def split_sql(key_sql: str, seed: int = 42, train_percent: int = 70) -> str:
-    """DuckDB text of the train test, for reference queries."""
+    """DuckDB text of the train test, for expected-result SQL."""
     return (
         f"(CAST(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8)) AS BIGINT) % 100"
         f" < {train_percent})"

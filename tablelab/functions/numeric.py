@@ -52,7 +52,7 @@ def format_fixed(c: Column | str, digits: int = 2) -> Column:
 
 
 def half_up_sql(expr: str, digits: int = 2) -> str:
-    """The same rounding as SQL text for DuckDB (used by reference queries)."""
+    """The same rounding as SQL text for DuckDB (used by expected-result SQL)."""
     s = f"{float(10 ** digits)!r}"
     x = f"CAST({expr} AS DOUBLE)"
     a = f"abs({x})"

@@ -114,7 +114,7 @@ def churn_train_and_score(spark: SparkSession, base_dir: str, output_dir: str |
     return spark.read.parquet(f"{out}/scored_new_accounts")
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views by name.
+# Expected results as DuckDB SQL over the raw tables, registered as views by name.
 SPLIT_ACCOUNTS_SQL = f"""
 SELECT account_id, CASE WHEN {split_sql('account_id')} THEN 'train' ELSE 'test' END AS split FROM accounts
 """

@@ -132,7 +132,7 @@ def bookings_sql_query(spark: SparkSession, base_dir: str, bound: float = 500.0)
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views by name.
+# Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT booking_id, company, person, sales, booked_on FROM bookings)"
 
 COMPANY_SALES_SUMMARY_SQL = f"""

@@ -212,7 +212,7 @@ def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None =
     return per.withColumn("pct_correct", F.lit(100.0) * F.col("n_correct") / F.col("n_messages"))
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views by name.
+# Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT msg_id, received_at, sender, label, text FROM messages)"
 _WS_CHARS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 _WS_CLASS = r"'[ \t\n\r\x0b\f]'"

@@ -152,7 +152,7 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     return q.select("ticker", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views by name.
+# Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT * FROM daily_prices)"
 _R = {c: half_up_sql(c) for c in PRICE_COLUMNS}
 

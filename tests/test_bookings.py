@@ -1,4 +1,4 @@
-"""Booking jobs against reference SQL, plus null and ordering cases."""
+"""Booking jobs against expected-result SQL, plus null and ordering cases."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.plans import bookings as B
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 PARITY = [
     (B.company_sales_summary, B.COMPANY_SALES_SUMMARY_SQL),
@@ -26,7 +26,7 @@ PARITY = [
 
 @pytest.mark.parametrize("job,sql", PARITY, ids=[j.__name__ for j, _ in PARITY])
 @pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_expected_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), duck(base), sql)
 

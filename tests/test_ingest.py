@@ -1,4 +1,4 @@
-"""Ingest jobs: reference SQL, quarantine disjointness and idempotent reruns."""
+"""Ingest jobs: expected-result SQL, quarantine disjointness and idempotent reruns."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tablelab.sources import ingest as I
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 
 def fresh(name: str) -> str:

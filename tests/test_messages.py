@@ -1,4 +1,4 @@
-"""Message jobs against reference SQL, plus tokenizer and hashing edge cases."""
+"""Message jobs against expected-result SQL, plus tokenizer and hashing edge cases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators import text as tx
 from tablelab.plans import messages as M
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 PARITY = [
     (M.message_lengths, M.MESSAGE_LENGTHS_SQL),
@@ -28,7 +28,7 @@ PARITY = [
 
 @pytest.mark.parametrize("job,sql", PARITY, ids=[j.__name__ for j, _ in PARITY])
 @pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_expected_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), duck(base), sql)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.keys import is_train
 from tablelab.operators import metrics
 from tablelab.plans import accounts, colleges, kernels, messages, passengers, samples, ships, shoppers
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 PARITY = [
     (accounts.split_accounts, accounts.SPLIT_ACCOUNTS_SQL),
@@ -29,7 +29,7 @@ PARITY = [
 
 @pytest.mark.parametrize("job,sql", PARITY, ids=[j.__name__ for j, _ in PARITY])
 @pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_expected_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), duck(base), sql)
 

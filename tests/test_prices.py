@@ -1,4 +1,4 @@
-"""Price jobs against reference SQL, and exact half-up rounding."""
+"""Price jobs against expected-result SQL, and exact half-up rounding."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.numeric import format_fixed, half_up_sql, round_half_up
 from tablelab.plans import prices as P
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 PARITY = [
     (P.rounded_prices, P.ROUNDED_PRICES_SQL),
@@ -28,7 +28,7 @@ PARITY = [
 
 @pytest.mark.parametrize("job,sql", PARITY, ids=[j.__name__ for j, _ in PARITY])
 @pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_expected_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), duck(base), sql)
 
