@@ -20,7 +20,7 @@ from tablelab.functions.labels import char_count, known_label, normalized_label,
 from tablelab.operators import text as tx
 from tablelab.operators.cleaning import dedupe
 from tablelab.operators.metrics import correct_counts
-from tablelab.sources.tables import read_table, run_folder
+from tablelab.sources.tables import job_folder, read_table, run_folder
 
 
 def distinct_messages(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
@@ -191,6 +191,26 @@ def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
         train.unpersist()
 
 
+def saved_spam_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> PipelineModel:
+    """The spam model trained on this input, loaded if saved before, else trained and saved.
+
+    Scoring jobs use a model trained earlier instead of refitting it on every
+    run. The model lives in a folder fixed for the input; if that folder
+    holds no readable model, a new one is trained and saved to a fresh folder
+    (an unreadable one is left as it is).
+    """
+    model_dir = model_dir or f"{job_folder(spark, 'spam_model', base_dir)}/model"
+    try:
+        return PipelineModel.load(model_dir)
+    except Exception:
+        model = train_spam_model(spark, base_dir)
+        try:
+            model.write().save(model_dir)
+        except Exception:
+            model.write().save(f"{run_folder(spark, 'spam_model')}/model")
+        return model
+
+
 def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
     """Train the spam model, then report per-class accuracy on held-out messages.
 

@@ -245,3 +245,15 @@ def test_metrics_agree_with_mllib_evaluators(spark, mid_dir):
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(rows)
     assert metrics.weighted_f1(rows).first().weighted_f1 == pytest.approx(f1, rel=1e-9)
     assert metrics.accuracy(rows).first().accuracy == pytest.approx(acc, rel=1e-9)
+
+
+def test_saved_spam_model_is_reused(spark, small_dir):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tablelab-model-") + "/model"
+    first = messages.saved_spam_model(spark, small_dir, folder)
+    again = messages.saved_spam_model(spark, small_dir, folder)
+    rows = messages.labelled_messages(spark, small_dir)
+    a = {r.msg_id: r.prediction for r in first.transform(rows).select("msg_id", "prediction").collect()}
+    b = {r.msg_id: r.prediction for r in again.transform(rows).select("msg_id", "prediction").collect()}
+    assert a == b and len(a) == rows.count()
