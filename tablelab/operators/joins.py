@@ -29,10 +29,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` on ``on``, broadcasting a lookup proven small.
 
-    The lookup is materialised once (it is reused by the count and by the
-    join) and counted; only then is it broadcast.
+    The lookup is checkpointed to the session's checkpoint folder, which
+    materialises it once for both the count and the join, cuts its lineage
+    (a lost executor re-reads it rather than recomputing the aggregation)
+    and holds no executor memory afterwards. Only a lookup counted within
+    the limit is broadcast.
     """
-    lookup = lookup.persist()
+    lookup = lookup.checkpoint(eager=True)
     n = lookup.count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(lookup), list(on), how)

@@ -32,17 +32,19 @@ def standard_scale_kernels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kernel_model(spark: SparkSession, base_dir: str):
-    """k-means (k=3, seed 1, 20 iterations) on the scaled kernels; with its input."""
-    scaled = scaled_kernels(spark, base_dir).cache()
+    """k-means (k=3, seed 1, 20 iterations) on the scaled kernels; with its input.
+
+    KMeans persists its own training vectors for the iterations, so the
+    input is not cached here and nothing stays cached after the fit.
+    """
+    scaled = scaled_kernels(spark, base_dir)
     return fit_kmeans(scaled, "scaled", k=3, seed=1, max_iter=20), scaled
 
 
 def kmeans_centers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cluster centres in scaled units, one row per cluster and feature."""
-    model, scaled = kernel_model(spark, base_dir)
-    out = centre_table(spark, model, KERNEL_FEATURES)
-    scaled.unpersist()
-    return out
+    model, _ = kernel_model(spark, base_dir)
+    return centre_table(spark, model, KERNEL_FEATURES)
 
 
 def kmeans_assign(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,10 +131,18 @@ def validate_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_messages(spark: SparkSession, raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Validate, de-duplicate and append one batch of raw messages."""
-    clean, bad = validate_messages(dedupe(raw, ["msg_id"]))
-    append_new_rows(spark, clean, table_dir, ["msg_id"], partition_by=["received_day"])
-    append_new_rows(spark, bad, quarantine_dir, ["msg_id"])
+    """Validate, de-duplicate and append one batch of raw messages.
+
+    The de-duplicated batch feeds both the clean table and the quarantine, so
+    it is persisted for the two appends and released afterwards.
+    """
+    distinct = dedupe(raw, ["msg_id"]).persist()
+    try:
+        clean, bad = validate_messages(distinct)
+        append_new_rows(spark, clean, table_dir, ["msg_id"], partition_by=["received_day"])
+        append_new_rows(spark, bad, quarantine_dir, ["msg_id"])
+    finally:
+        distinct.unpersist()
 
 
 def load_messages(
