@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +97,35 @@ def hashed_term_counts(
     return pairs.select(id_col, F.col("_p.indices").alias("bucket"), F.col("_p.values").alias("count"))
 
 
+def hashed_tf_idf(
+    df: DataFrame, id_col: str, tokens_col: str, buckets: int = DEFAULT_BUCKETS, min_docs: int = 0
+) -> DataFrame:
+    """IDF-weighted hashed term counts: (id, bucket, tf, idf, tf_idf).
+
+    MLlib's IDF learns the document frequency of every bucket in one tree
+    aggregate of a fixed-size array (``buckets`` longs, independent of the
+    data size) and weights by ln((N + 1) / (df + 1)). Active entries of the
+    count and weighted vectors share their order, so they are zipped without
+    densifying either vector.
+    """
+    hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=buckets).transform(df)
+    weighted = IDF(inputCol="_tf", outputCol="_w", minDocFreq=min_docs).fit(hashed).transform(hashed)
+    entries = weighted.select(id_col, sparse_entries(F.col("_tf")).alias("_c"), sparse_entries(F.col("_w")).alias("_x"))
+    zipped = F.arrays_zip(
+        F.col("_c.indices").alias("bucket"), F.col("_c.values").alias("tf"), F.col("_x.values").alias("w")
+    )
+    pairs = entries.select(id_col, F.explode(zipped).alias("_p"))
+    tf = F.col("_p.tf")
+    w = F.col("_p.w")
+    return pairs.select(
+        id_col,
+        F.col("_p.bucket").alias("bucket"),
+        tf.alias("tf"),
+        (w / tf).alias("idf"),
+        w.alias("tf_idf"),
+    )
+
+
 def term_counts(df: DataFrame, id_col: str, tokens_col: str, term: str = "term") -> DataFrame:
     """Occurrences of each term in each document: (id, term, tf)."""
     exploded = df.select(id_col, F.explode(tokens_col).alias(term))

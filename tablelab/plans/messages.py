@@ -101,6 +101,11 @@ def hashed_term_counts(spark: SparkSession, base_dir: str, buckets: int = tx.DEF
     return tx.hashed_term_counts(message_tokens(spark, base_dir), "msg_id", "tokens", buckets)
 
 
+def hashed_tf_idf(spark: SparkSession, base_dir: str, buckets: int = tx.DEFAULT_BUCKETS) -> DataFrame:
+    """IDF-weighted hashed token counts per message and bucket."""
+    return tx.hashed_tf_idf(message_tokens(spark, base_dir), "msg_id", "tokens", buckets)
+
+
 def token_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per token: occurrences and messages containing it."""
     per_doc = tx.term_counts(message_tokens(spark, base_dir), "msg_id", "tokens", term="token")

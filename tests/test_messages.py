@@ -97,6 +97,28 @@ def test_hashed_counts_match_brute_force(spark, mid_dir):
     assert got == want
 
 
+def test_hashed_tf_idf_matches_brute_force(spark, mid_dir):
+    import math
+
+    tokens = {r.msg_id: r.tokens for r in M.tokenize_messages(spark, mid_dir).collect()}
+    n = len(tokens)
+    counts, docs = {}, {}
+    for mid, toks in tokens.items():
+        seen = set()
+        for t in toks:
+            b = _murmur3_32(t.encode("utf-8")) % (1 << 18)
+            counts[(mid, b)] = counts.get((mid, b), 0) + 1
+            seen.add(b)
+        for b in seen:
+            docs[b] = docs.get(b, 0) + 1
+    got = {(r.msg_id, r.bucket): (r.tf, r.idf, r.tf_idf) for r in M.hashed_tf_idf(spark, mid_dir).collect()}
+    assert set(got) == set(counts)
+    for (mid, b), c in counts.items():
+        idf = math.log((n + 1) / (docs[b] + 1))
+        tf, got_idf, w = got[(mid, b)]
+        assert tf == c and got_idf == pytest.approx(idf, abs=1e-12) and w == pytest.approx(c * idf, abs=1e-12)
+
+
 def test_tf_idf_weights(spark):
     # Two invented documents: the shared term gets idf ln(3/3) = 0.
     # Three invented documents, one without terms: N is 3.
