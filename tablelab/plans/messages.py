@@ -163,6 +163,10 @@ def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("msg_id", "received_at", "text", spam_indicator("label").alias("label"))
 
 
+# Version of the spam pipeline's definition; saved models of another version are not reused.
+SPAM_PIPELINE_VERSION = 1
+
+
 def spam_pipeline(vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> Pipeline:
     """Text length plus TF-IDF of stop-word-filtered words into a logistic model.
 
@@ -200,11 +204,11 @@ def saved_spam_model(spark: SparkSession, base_dir: str, model_dir: str | None =
     """The spam model trained on this input, loaded if saved before, else trained and saved.
 
     Scoring jobs use a model trained earlier instead of refitting it on every
-    run. The model lives in a folder fixed for the input; if that folder
-    holds no readable model, a new one is trained and saved to a fresh folder
-    (an unreadable one is left as it is).
+    run. The model lives in a folder fixed for the input and the pipeline
+    version; if that folder holds no readable model, a new one is trained
+    and saved to a fresh folder (an unreadable one is left as it is).
     """
-    model_dir = model_dir or f"{job_folder(spark, 'spam_model', base_dir)}/model"
+    model_dir = model_dir or f"{job_folder(spark, f'spam_model_v{SPAM_PIPELINE_VERSION}', base_dir)}/model"
     try:
         return PipelineModel.load(model_dir)
     except Exception:
