@@ -30,15 +30,6 @@ def _is_present(df: DataFrame, c: str) -> Column:
     return F.col(c).isNotNull()
 
 
-def present_count(df: DataFrame, columns: Iterable[str]) -> Column:
-    """Number of present values among ``columns`` in each row."""
-    flags = [F.when(_is_present(df, c), F.lit(1)).otherwise(F.lit(0)) for c in columns]
-    total = flags[0]
-    for f in flags[1:]:
-        total = total + f
-    return total
-
-
 def drop_missing(
     df: DataFrame,
     how: str = "any",

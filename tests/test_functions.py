@@ -88,3 +88,24 @@ def test_positions_with_ties_nulls_and_repeats(spark):
     assert [r.pos for r in out] == list(range(1, 322))
     assert [r.id for r in out[:20]] == list(range(1000, 1020))
     assert out[20].id == 2000 and [r.id for r in out[21:]] == list(range(300))
+
+
+def test_top_n_with_fewer_rows_than_n(spark):
+    from tablelab.operators.ranking import top_n
+
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "k long, v string")
+    rows = top_n(df, [F.col("k").asc()], 5).collect()
+    assert [(r.pos, r.k) for r in rows] == [(1, 1), (2, 2)]
+
+
+def test_first_by_group_with_nulls_and_ties(spark):
+    from tablelab.operators.ranking import first_by_group
+
+    # Invented rows: a group whose values are all null, and a tie on the value.
+    df = spark.createDataFrame(
+        [("a", 1, None), ("a", 2, None), ("b", 1, 3.0), ("b", 2, 3.0), ("b", 3, 1.0), (None, 9, 0.5)],
+        "g string, id int, v double",
+    )
+    best = first_by_group(df, ["g"], [F.col("v"), -F.col("id")], ["id", "v"])
+    got = {r.g: (r.id, r.v) for r in best.collect()}
+    assert got == {"a": (1, None), "b": (1, 3.0), None: (9, 0.5)}
