@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,26 +62,26 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     return importance_table(spark, model, COLLEGE_FEATURES)
 
 
-def college_tree_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def college_tree_comparison(spark: SparkSession, base_dir: str, parallelism: int = 3) -> DataFrame:
     """Held-out size and accuracy of the three tree models on one shared split.
 
-    The shared training rows are cached for the three fits and released
-    afterwards.
+    The shared training rows are cached for the three fits, which are
+    independent and run concurrently (each fit is a series of small
+    distributed jobs, so overlapping them keeps the cluster busy); the cache
+    is released afterwards.
     """
     train, test = _split(spark, base_dir)
     train = train.cache()
+
+    def evaluate(kind: str):
+        model = tree_classifier(kind).fit(train)
+        hit = F.when(F.col("label") == F.col("prediction"), F.lit(1.0)).otherwise(F.lit(0.0))
+        r = model.transform(test).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("acc")).first()
+        return kind, r.n, r.acc
+
     try:
-        parts = []
-        for kind in TREE_MODELS:
-            model = tree_classifier(kind).fit(train)
-            scored = model.transform(test)
-            hit = F.when(F.col("label") == F.col("prediction"), F.lit(1.0)).otherwise(F.lit(0.0))
-            parts.append(scored.agg(F.lit(kind).alias("model"), F.count(F.lit(1)).alias("n_test"),
-                                    F.avg(hit).alias("accuracy")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        rows = out.collect()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(evaluate, TREE_MODELS))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "model string, n_test bigint, accuracy double")
