@@ -109,3 +109,17 @@ def test_first_by_group_with_nulls_and_ties(spark):
     best = first_by_group(df, ["g"], [F.col("v"), -F.col("id")], ["id", "v"])
     got = {r.g: (r.id, r.v) for r in best.collect()}
     assert got == {"a": (1, None), "b": (1, 3.0), None: (9, 0.5)}
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    import tempfile
+
+    from tablelab.__main__ import main, resolve
+
+    out = tempfile.mkdtemp(prefix="tablelab-cli-") + "/result"
+    assert main(["prices.yearly_average_close", small_dir, out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["ticker", "year", "avg_close"] and written.count() > 0
+    assert resolve("ingest.load_bookings").__name__ == "load_bookings"
+    with pytest.raises(SystemExit):
+        resolve("prices")
