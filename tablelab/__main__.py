@@ -1,4 +1,4 @@
-"""Run one job and write its result.
+r"""Run one job and write its result.
 
     python -m tablelab messages.message_tf_idf /data/tables /data/out/tf_idf --format parquet
     spark-submit --master ... --py-files tablelab.zip tablelab/__main__.py \
