@@ -50,3 +50,16 @@ def test_load_bookings(spark, request, scale):
     rows = out.collect()
     assert all(r.person is None or (r.person == r.person.strip() and r.person) for r in rows)
     assert I.load_bookings(spark, base, table).count() == len(rows)
+
+
+def test_append_new_rows_with_two_partition_columns(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 2024), (2, "b", 2024), (3, "a", 2025)], "id long, region string, year int"
+    )
+    path = fresh("two")
+    assert I.read_if_exists(spark, path) is None
+    I.append_new_rows(spark, rows, path, ["id"], partition_by=["region", "year"])
+    more = spark.createDataFrame([(3, "a", 2025), (4, "b", 2025), (1, "a", 2024)], "id long, region string, year int")
+    I.append_new_rows(spark, more, path, ["id"], partition_by=["region", "year"])
+    got = sorted((r.id, r.region, r.year) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a", 2024), (2, "b", 2024), (3, "a", 2025), (4, "b", 2025)]
