@@ -257,3 +257,15 @@ def test_saved_spam_model_is_reused(spark, small_dir):
     a = {r.msg_id: r.prediction for r in first.transform(rows).select("msg_id", "prediction").collect()}
     b = {r.msg_id: r.prediction for r in again.transform(rows).select("msg_id", "prediction").collect()}
     assert a == b and len(a) == rows.count()
+
+
+def test_kernel_clustering_writes_its_report(spark, mid_dir):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tablelab-report-")
+    assigned = kernels.kernel_clustering(spark, mid_dir, folder).collect()
+    cost = spark.read.parquet(f"{folder}/cost").first()
+    centres = spark.read.parquet(f"{folder}/centres").collect()
+    assert cost.n == len(assigned) and {r.cluster for r in assigned} == {0, 1, 2}
+    assert cost.cost == pytest.approx(sum(r.distance**2 for r in assigned), rel=1e-9)
+    assert len(centres) == 3 * len(kernels.KERNEL_FEATURES)
