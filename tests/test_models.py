@@ -269,3 +269,17 @@ def test_kernel_clustering_writes_its_report(spark, mid_dir):
     assert cost.n == len(assigned) and {r.cluster for r in assigned} == {0, 1, 2}
     assert cost.cost == pytest.approx(sum(r.distance**2 for r in assigned), rel=1e-9)
     assert len(centres) == 3 * len(kernels.KERNEL_FEATURES)
+
+
+def test_churn_scoring_writes_reports_and_scores(spark, mid_dir):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tablelab-churn-")
+    scored = accounts.churn_train_and_score(spark, mid_dir, folder).collect()
+    counts = {r.correct: r.n for r in spark.read.parquet(f"{folder}/test_correct_counts").collect()}
+    balance = {r.label: r.n for r in spark.read.parquet(f"{folder}/test_class_balance").collect()}
+    assert sum(counts.values()) == sum(balance.values()) > 0
+    new_ids = {r.account_id for r in accounts.read_table(spark, mid_dir, "new_accounts").dropna(
+        subset=accounts.CHURN_FEATURES).collect()}
+    assert {r.account_id for r in scored} == new_ids
+    assert all(r.prediction == (1.0 if r.probability > 0.5 else 0.0) for r in scored)
