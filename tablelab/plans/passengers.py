@@ -87,3 +87,22 @@ SELECT p.passenger_id, p.embarked, CAST(r.idx AS DOUBLE) AS embark_index,
        list_transform(range(0, r.k - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END) AS embark_vec
 FROM passengers p JOIN r ON p.embarked = r.embarked
 """
+
+_SLOT_VALUES = ", ".join(f"CAST({c} AS DOUBLE) AS s{i}" for i, c in enumerate(VECTOR_SLOTS))
+_COMPLETE_SLOTS = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in VECTOR_SLOTS)
+
+
+def _slot_index_sql(i: int) -> str:
+    """Index of slot i: ascending rank among distinct values, 0.0 first, if the slot has at most 20 values."""
+    return (
+        f"CASE WHEN (SELECT count(DISTINCT s{i}) FROM p) > 20 THEN s{i} "
+        f"WHEN s{i} = 0 THEN 0.0 "
+        f"ELSE CAST((SELECT count(DISTINCT q.s{i}) FROM p q WHERE q.s{i} <> 0 AND q.s{i} < p.s{i}) "
+        f"+ (SELECT CASE WHEN count(*) FILTER (WHERE q.s{i} = 0) > 0 THEN 1 ELSE 0 END FROM p q) AS DOUBLE) END"
+    )
+
+
+INDEX_VECTOR_CATEGORIES_SQL = (
+    f"WITH p AS (SELECT passenger_id, {_SLOT_VALUES} FROM passengers WHERE {_COMPLETE_SLOTS}) "
+    "SELECT passenger_id, [" + ", ".join(_slot_index_sql(i) for i in range(len(VECTOR_SLOTS))) + "] AS indexed FROM p"
+)

@@ -23,6 +23,7 @@ PARITY = [
     (ships.index_cruise_lines, ships.INDEX_CRUISE_LINES_SQL),
     (passengers.passenger_age_terms, passengers.PASSENGER_AGE_TERMS_SQL),
     (passengers.one_hot_embarked, passengers.ONE_HOT_EMBARKED_SQL),
+    (passengers.index_vector_categories, passengers.INDEX_VECTOR_CATEGORIES_SQL),
     (kernels.standard_scale_kernels, kernels.STANDARD_SCALE_KERNELS_SQL),
 ]
 
