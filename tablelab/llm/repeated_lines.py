@@ -65,8 +65,10 @@ def drop_repeated_lines(
     found = found.groupBy("key").agg(F.collect_set("line").alias("drop"))
 
     lines = F.split(text_, "\n", -1)
-    keys = line_keys(text_)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col("drop"), key_hash(F.get(keys, i))))
+    hashed = F.zip_with(
+        lines, F.transform(line_keys(text_), key_hash), lambda line, line_hash: F.struct(line.alias("line"), line_hash.alias("hash"))
+    )
+    kept = F.transform(F.filter(hashed, lambda x: ~F.array_contains(F.col("drop"), x["hash"])), lambda x: x["line"])
     joined = rows.join(found, key_.eqNullSafe(found["key"]), "left")
     joined = joined.select("row", "drop", F.size(lines).alias("n_lines"), F.when(F.col("drop").isNotNull(), kept).alias("kept"))
     new_text = F.when(F.col("kept").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join("kept", "\n"))
