@@ -8,6 +8,7 @@ best score of the text so far (Viterbi's algorithm).
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache, partial
 from math import log
@@ -23,9 +24,7 @@ from tablelab.llm.arrow_rows import map_column
 
 SPACE = "▁"
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
-#: Spaces with the word after them, or a line break: no piece reaches over the end of one.
-_UNIT = re.compile(r" *[^ \n]+| +|\n")
+REMEMBERED = 1_500_000
 
 
 def read_pieces(model_file: str) -> list[tuple[str | bytes, float | None]]:
@@ -69,28 +68,35 @@ class PieceCodec:
         for piece, score, i in scored:
             self.automaton.add_word(piece, (len(piece), score, i))
         self.automaton.make_automaton()
-        # Else a piece could reach over the place where texts are cut into units.
+        # No piece may reach over the place where texts are cut into units: before a space that
+        # follows something else, at a line break, and between a word and a mark after it.
         self.cuts = not any("\n" in p or " " in p.lstrip(" ") for p, _, _ in scored)
+        joined = "".join(sorted({m for p, _, _ in scored for m in re.findall(r"\w(?=[^\w ])", p)}))
+        word = rf"[^\W{re.escape(joined)}]" if joined else r"\w"
+        other = rf"(?:[^\w \n]|[{re.escape(joined)}])" if joined else r"[^\w \n]"
+        self.unit = re.compile(rf" *{other}*{word}+| *{other}+| +|\n")
         self.known: dict[str, bytes] = {}
 
     def _divide(self, text: str) -> list[int]:
-        best, last = [0.0] * (len(text) + 1), [(0, -1)] * (len(text) + 1)
+        """Ids of the best division of ``text``. For each end, the piece before it is kept by id and length."""
+        n, unknown = len(text) + 1, self.unknown
+        best, pieces, lengths = [0.0] * n, [-1] * n, [1] * n
         done = 0
         for at, (length, score, piece) in self.automaton.iter(text):
             end = at + 1
             while done < end:  # until a piece ends here, this character is spelled in bytes
                 done += 1
-                best[done], last[done] = best[done - 1] + self.unknown, (1, -1)
-            if (total := best[end - length] + score) > best[end]:
-                best[end], last[end] = total, (length, piece)
-        for end in range(done + 1, len(text) + 1):
-            last[end] = (1, -1)
-        ids, end = [], len(text)
+                best[done] = best[done - 1] + unknown
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], pieces[end], lengths[end] = total, piece, length
+        ids, end = [], n - 1
         while end:
-            length, piece = last[end]
-            spelled = text[end - 1].encode() if piece < 0 else b""
-            ids += [piece] if piece >= 0 else [self.byte_ids[bytes([b])] for b in reversed(spelled)]
-            end -= length
+            if pieces[end] >= 0:
+                ids.append(pieces[end])
+            else:
+                ids += [self.byte_ids[bytes([b])] for b in reversed(text[end - 1].encode())]
+            end -= lengths[end]
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -101,10 +107,10 @@ class PieceCodec:
             return np.array(self._divide(f" {text}"), np.int32)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, units = self.known, _UNIT.findall(f" {text}")
-        for unit in {u for u in units if u not in known}:
-            known[unit] = np.array(self._divide(unit), np.int32).tobytes()
-        return np.frombuffer(b"".join([known[u] for u in units]), np.int32)
+        known, units = self.known, self.unit.findall(f" {text}")
+        for unit in set(units).difference(known):
+            known[unit] = array("i", self._divide(unit)).tobytes()
+        return np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that has these ids."""

@@ -90,7 +90,7 @@ class TextEncoder:
             self.known.clear()
         cut = [[text] if any(token in text for token in self.added) else text.split(" ") for text in texts]
         firsts, ids_of = self._whole([pieces[0] for pieces in cut]), self.known.__getitem__
-        self._learn({piece for pieces in cut for piece in pieces[1:] if piece not in self.known})
+        self._learn(set().union(*[set(pieces[1:]).difference(self.known) for pieces in cut]))
         found = []
         for text, first, pieces in zip(texts, firsts, cut, strict=True):
             try:
