@@ -1,11 +1,10 @@
 """Joining a large table to a per-key lookup (an aggregate or a vocabulary).
 
-A lookup built by grouping has one row per key, but the large side may put
-a third of its rows on one key. Hash-partitioning the large side on that key
-would hand one task that third. When the lookup is small enough it is
-broadcast, so the large side is never shuffled; the size is checked first,
-not assumed. Beyond the limit the join falls back to a shuffle join, where
-adaptive execution splits skewed partitions.
+A lookup built by grouping has one row per key, but the large side may put a third
+of its rows on one key. Each key is therefore joined in several parts: rows of
+the large side take a part by a hash of their content, and the lookup has every
+key once in each part. Spark still broadcasts a lookup that its own size checks
+find small, and no key depends on that.
 """
 
 from __future__ import annotations
@@ -15,28 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be broadcast: a few tens of MB for the
-# narrow (key, measure) tables built here.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``lookup`` on ``on``, broadcasting a lookup proven small.
-
-    The lookup is checkpointed to the session's checkpoint folder, which
-    materialises it once for both the count and the join, cuts its lineage
-    (a lost executor re-reads it rather than recomputing the aggregation)
-    and holds no executor memory afterwards. Only a lookup counted within
-    the limit is broadcast.
-    """
-    lookup = lookup.checkpoint(eager=True)
-    n = lookup.count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(lookup), list(on), how)
-    return big.join(lookup, list(on), how)
+def join_lookup(big: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", parts: int = 16) -> DataFrame:
+    """Join ``big`` to ``lookup`` (one row per key) on ``on``, each key in ``parts`` parts."""
+    salted = big.withColumn("_part", F.pmod(F.xxhash64(*big.columns), F.lit(parts)))
+    repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return salted.join(repeated, [*on, "_part"], how).drop("_part")

@@ -35,9 +35,10 @@ def least_squares(features: str = "features", label: str = "label") -> LinearReg
     """Ordinary least squares with an intercept and no penalty.
 
     Up to 4,096 features this solves the normal equations, aggregated in one
-    pass, so the result is the exact minimiser rather than an iterate.
+    pass. Where features are not independent the solver iterates, with a
+    tolerance tight enough to reach the minimum.
     """
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=0.0, elasticNetParam=0.0)
+    return LinearRegression(featuresCol=features, labelCol=label, regParam=0.0, elasticNetParam=0.0, maxIter=5000, tol=1e-12)
 
 
 def fit_least_squares(train: DataFrame, features: str = "features", label: str = "label"):

@@ -70,3 +70,18 @@ def count_where(predicate: Column, value: Column | None = None) -> Column:
 def percent_where(predicate: Column) -> Column:
     """100 times the share of rows meeting ``predicate``, in the same pass."""
     return F.try_divide(F.lit(100.0) * count_where(predicate), F.count(F.lit(1)).cast("double"))
+
+
+def profile_fields(df: DataFrame) -> DataFrame:
+    """Per column: its type, how many rows hold a value, how many do not, and exactly how many values differ."""
+    counts = [c for i, f in enumerate(df.columns) for c in (
+        F.count(df[f]).alias(f"p{i}"), F.count_distinct(df[f]).alias(f"d{i}")
+    )]
+    rows = F.array(*[
+        F.struct(
+            F.lit(f).alias("field"), F.lit(kind).alias("type"), F.col(f"p{i}").alias("n_present"),
+            (F.col("n") - F.col(f"p{i}")).alias("n_missing"), F.col(f"d{i}").alias("n_distinct"),
+        )
+        for i, (f, kind) in enumerate(df.dtypes)
+    ])
+    return df.agg(F.count(F.lit(1)).alias("n"), *counts).select(F.inline(rows))

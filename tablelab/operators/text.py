@@ -22,6 +22,8 @@ from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, StopWordsR
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.joins import join_lookup
+
 # Spark ML's default English stop-word list (181 words), in its own order.
 ENGLISH_STOP_WORDS = (
     "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her "
@@ -39,12 +41,9 @@ ENGLISH_STOP_WORDS = (
 # Separator of the regex tokenizer by default: anything but an ASCII word character.
 NON_WORD = "[^A-Za-z0-9_]"
 
-# Default size of a learned vocabulary and of the hashed term space (2^18).
-DEFAULT_VOCAB_SIZE = 1 << 18
+# Default size of the hashed term space (2^18).
 DEFAULT_BUCKETS = 1 << 18
 
-_SPARSE_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 def tokenize(df: DataFrame, input_col: str, output_col: str = "tokens") -> DataFrame:
     """Lower-case and split at each ASCII white-space character.
@@ -72,15 +71,11 @@ def ngrams(df: DataFrame, input_col: str, output_col: str = "ngrams", n: int = 2
 
 
 def sparse_entries(vec: Column) -> Column:
-    """The (indices, values) of an ML vector column as a struct of arrays.
-
-    Vectors serialise to JSON with their active entries only, so this never
-    materialises the dense form of a wide vector.
-    """
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _SPARSE_JSON)["v"]
-    dense_idx = F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
-    idx = F.when(parsed["type"] == 1, dense_idx).otherwise(parsed["indices"])
-    return F.struct(idx.alias("indices"), parsed["values"].alias("values"))
+    """The (indices, values) of an ML vector column as a struct of arrays, without a dense form of wide vectors."""
+    plain = F.unwrap_udt(vec)
+    dense_idx = F.sequence(F.lit(0), F.size(plain["values"]) - 1)
+    idx = F.when(plain["type"] == 1, dense_idx).otherwise(plain["indices"])
+    return F.struct(idx.alias("indices"), plain["values"].alias("values"))
 
 
 def hashed_term_counts(
@@ -161,46 +156,20 @@ def capped_vocabulary(freq: DataFrame, size: int, min_docs: int = 1, term: str =
     return cand.orderBy(F.col("total_count").desc(), F.col(term).asc()).limit(size)
 
 
-def tf_idf(
-    docs: DataFrame,
-    id_col: str,
-    terms_col: str,
-    vocab_size: int = DEFAULT_VOCAB_SIZE,
-    min_docs: int = 1,
-    term: str = "term",
-) -> DataFrame:
-    """TF-IDF rows (id, term, tf, idf, tf_idf) with idf = ln((N+1)/(df+1)).
+def tf_idf(docs: DataFrame, id_col: str, terms_col: str, term: str = "term") -> DataFrame:
+    """TF-IDF rows (id, term, tf, idf, tf_idf) of every term, with idf = ln((N+1)/(df+1)).
 
     ``docs`` holds one row per document with its term array; N counts every
-    document, also those without terms. The whole computation is one plan:
-    each document adds a marker row (null term) to the frequency aggregation,
-    whose count is N; the vocabulary of the ``vocab_size`` most frequent
-    terms then gets N with a window over at most ``vocab_size + 1`` rows.
-    That size bound is what allows broadcasting the weights to the
-    per-document counts, so a term found in a third of all documents never
-    becomes one hot shuffle partition. Both branches read the same
-    de-duplicated input, which Spark computes once and reuses.
+    document, also those without terms. Weights join the counts term by term,
+    each term in several parts, so one that most documents contain never becomes
+    one hot partition and the vocabulary may be of any size.
     """
+    n = docs.count()
     per_doc = term_counts(docs, id_col, terms_col, term)
-    # A marker row carries the document's term count; using the term column
-    # keeps its projection equal to the counting branch, so both share one
-    # de-duplicated input.
-    markers = docs.select(id_col, F.lit(None).cast("string").alias(term), F.size(terms_col).cast("long").alias("tf"))
-    freq = corpus_frequencies(per_doc.unionByName(markers), term)
-    is_marker = F.col(term).isNull()
-    # The marker group (doc_count = N) sorts first, so one top-k yields the
-    # vocabulary and N together.
-    head = (
-        freq.where(is_marker | (F.col("doc_count") >= F.lit(min_docs)))
-        .orderBy(is_marker.desc(), F.col("total_count").desc(), F.col(term).asc())
-        .limit(vocab_size + 1)
-    )
-    with_n = head.withColumn("_n", F.max(F.when(is_marker, F.col("doc_count"))).over(Window.partitionBy()))
-    weights = with_n.where(~is_marker).select(
-        term, F.log((F.col("_n") + F.lit(1.0)) / (F.col("doc_count") + F.lit(1.0))).alias("idf")
+    weights = corpus_frequencies(per_doc, term).select(
+        term, F.log(F.lit(n + 1.0) / (F.col("doc_count") + F.lit(1.0))).alias("idf")
     )
-    joined = per_doc.join(F.broadcast(weights), term)
-    return joined.select(
+    return join_lookup(per_doc, weights, [term]).select(
         id_col,
         term,
         F.col("tf").cast("double").alias("tf"),

@@ -37,8 +37,7 @@ def onboard_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def returning_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """New accounts whose company has labelled accounts, with its churn history.
 
-    The labelled side is reduced to one row per company before the join, and
-    that table is broadcast after a size check.
+    The labelled side is reduced to one row per company before the join.
     """
     history = (
         read_table(spark, base_dir, "accounts")

@@ -7,10 +7,11 @@ raw SQL view first keeps one row per booking id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.numeric import format_fixed, half_up_sql
+from tablelab.functions.numeric import round_half_up
 from tablelab.operators.cleaning import dedupe, drop_missing, fill_constant, fill_mean
 from tablelab.operators.joins import join_lookup
 from tablelab.operators.ranking import top_n, with_position
@@ -109,8 +110,8 @@ def company_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each booking with its company's total sales and its share of it.
 
     Totals are aggregated first (one row per company) and joined back; the
-    company column is heavily skewed, so the small total table is broadcast
-    after a size check rather than shuffling bookings by company.
+    company column is heavily skewed, so each company is joined in
+    several parts.
     """
     df = distinct_bookings(spark, base_dir, F.col("company").isNotNull())
     totals = df.groupBy("company").agg(F.sum("sales").alias("company_total"))
@@ -123,12 +124,35 @@ def bookings_sql_query(spark: SparkSession, base_dir: str, bound: float = 500.0)
     """Raw bookings above ``bound`` through a named view and a SQL statement.
 
     The view is the raw table, so repeated rows and padded names stay as
-    they are.
+    they are. Spark names it for this statement alone, so views of the
+    session are never replaced.
     """
-    read_table(spark, base_dir, "bookings").createOrReplaceTempView("bookings")
     return spark.sql(
-        "SELECT booking_id, company, person, sales, booked_on FROM bookings WHERE sales > :bound",
+        "SELECT booking_id, company, person, sales, booked_on FROM {bookings} WHERE sales > :bound",
         args={"bound": float(bound)},
+        bookings=read_table(spark, base_dir, "bookings"),
+    )
+
+
+def company_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and month, from its first to its last: bookings, total, change and total of the year so far.
+
+    Months without bookings are included. Bookings are summed up by month
+    first, so the windows see a few rows a company however many it has.
+    """
+    df = distinct_bookings(spark, base_dir, F.col("company").isNotNull())
+    sums = df.groupBy("company", F.trunc("booked_on", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sum")
+    )
+    spans = sums.groupBy("company").agg(F.expr("sequence(min(month), max(month), interval 1 month)").alias("months"))
+    every = spans.select("company", F.explode("months").alias("month")).join(sums, ["company", "month"], "left")
+    every = every.fillna({"n": 0, "sum": 0.0})
+    months = Window.partitionBy("company").orderBy("month")
+    year = Window.partitionBy("company", F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return every.select(
+        "company", "month", F.col("n").alias("n_bookings"), round_half_up("sum").alias("total"),
+        round_half_up(F.col("sum") - F.lag("sum").over(months)).alias("change"),
+        round_half_up(F.sum("sum").over(year)).alias("year_to_date"),
     )
 
 
@@ -200,3 +224,14 @@ FROM d JOIN t ON d.company = t.company
 BOOKINGS_SQL_QUERY_SQL = """
 SELECT booking_id, company, person, sales, booked_on FROM bookings WHERE sales > 500
 """
+COMPANY_MONTHLY_SALES_SQL = f"""
+WITH s AS (SELECT company, date_trunc('month', booked_on) AS month, count(*) AS n, coalesce(sum(sales), 0) AS total
+           FROM {_DISTINCT} d WHERE company IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT company, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM s GROUP BY company),
+f AS (SELECT company, CAST(m.month AS DATE) AS month, coalesce(n, 0) AS n, coalesce(total, 0) AS total
+      FROM m LEFT JOIN s USING (company, month))
+SELECT company, month, n AS n_bookings, round(total, 2) AS total,
+       round(total - lag(total) OVER (PARTITION BY company ORDER BY month), 2) AS change,
+       round(sum(total) OVER (PARTITION BY company, year(month) ORDER BY month), 2) AS year_to_date
+FROM f
+"""

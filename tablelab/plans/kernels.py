@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,22 @@ def kmeans_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return assigned.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("distance") * F.col("distance")).alias("cost"))
 
 
+def kernel_cluster_count(spark: SparkSession, base_dir: str, most: int = 4, tries: int = 4) -> DataFrame:
+    """Cost of grouping the kernels into 1 to ``most`` clusters, the best of ``tries`` starts each."""
+    scaled = scaled_kernels(spark, base_dir).persist()
+    try:
+        n, spread = scaled.agg(F.count(F.lit(1)), Summarizer.variance(F.col("scaled"))).first()
+        # A single cluster's centre is the mean.
+        costs = [float(sum(spread)) * (n - 1) if n > 1 else 0.0] + [
+            min(fit_kmeans(scaled, "scaled", k=k, seed=seed, max_iter=50).summary.trainingCost for seed in range(tries))
+            for k in range(2, most + 1)
+        ]
+    finally:
+        scaled.unpersist()
+    rows = [(k, n, cost, 1 - cost / costs[0] if costs[0] else 0.0) for k, cost in enumerate(costs, 1)]
+    return spark.createDataFrame(rows, "k int, n_kernels long, cost double, explained double")
+
+
 def kernel_clustering(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
     """Cluster and distance per kernel; centres and cost are written as a report."""
     model, scaled = kernel_model(spark, base_dir)

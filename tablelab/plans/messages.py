@@ -8,9 +8,10 @@ steps that follow (tokenising, per-message term counts) reuse that layout.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tablelab.functions.labels import char_count, known_label, normalized_label,
 from tablelab.operators import text as tx
 from tablelab.operators.cleaning import dedupe
 from tablelab.operators.metrics import correct_counts
-from tablelab.sources.tables import job_folder, read_table, run_folder
+from tablelab.sources.tables import read_table, run_folder
 
 
 def distinct_messages(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
@@ -119,9 +120,9 @@ def message_vocabulary(spark: SparkSession, base_dir: str, size: int = 10, min_d
     return tx.top_terms(tx.corpus_frequencies(per_doc), size, min_docs)
 
 
-def message_tf_idf(spark: SparkSession, base_dir: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> DataFrame:
+def message_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF of every filtered term in every message."""
-    return tx.tf_idf(message_terms(spark, base_dir), "msg_id", "filtered", vocab_size)
+    return tx.tf_idf(message_terms(spark, base_dir), "msg_id", "filtered")
 
 
 def message_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,13 +164,12 @@ def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("msg_id", "received_at", "text", spam_indicator("label").alias("label"))
 
 
-# Version of the spam pipeline's definition; saved models of another version are not reused.
-SPAM_PIPELINE_VERSION = 1
-
-
-def spam_pipeline(vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> Pipeline:
+def spam_pipeline(buckets: int = 1 << 14) -> Pipeline:
     """Text length plus TF-IDF of stop-word-filtered words into a logistic model.
 
+    Words are hashed into ``buckets``, so no word is left out however many
+    there are and the model keeps its width.
+
     Every stage is a JVM transformer or estimator, so the fitted pipeline
     scores batches and streams alike, and it can be saved and reloaded.
     """
@@ -178,7 +178,7 @@ def spam_pipeline(vocab_size: int = tx.DEFAULT_VOCAB_SIZE) -> Pipeline:
             SQLTransformer(statement="SELECT *, CAST(char_length(text) AS DOUBLE) AS length FROM __THIS__"),
             Tokenizer(inputCol="text", outputCol="tokens"),
             StopWordsRemover(inputCol="tokens", outputCol="filtered", stopWords=list(tx.ENGLISH_STOP_WORDS)),
-            CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=vocab_size),
+            HashingTF(inputCol="filtered", outputCol="tf", numFeatures=buckets),
             IDF(inputCol="tf", outputCol="tf_idf"),
             VectorAssembler(inputCols=["tf_idf", "length"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100, tol=1e-6),
@@ -200,24 +200,19 @@ def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
         train.unpersist()
 
 
-def saved_spam_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> PipelineModel:
-    """The spam model trained on this input, loaded if saved before, else trained and saved.
+def saved_spam_model(spark: SparkSession, base_dir: str, model_dir: str) -> PipelineModel:
+    """The spam model saved in ``model_dir``; if nothing is there yet, one is trained on this input and saved.
 
-    Scoring jobs use a model trained earlier instead of refitting it on every
-    run. The model lives in a folder fixed for the input and the pipeline
-    version; if that folder holds no readable model, a new one is trained
-    and saved to a fresh folder (an unreadable one is left as it is).
+    Scoring jobs that name a folder use the model trained earlier instead of
+    fitting it on every run. A folder that holds something else is an error.
     """
-    model_dir = model_dir or f"{job_folder(spark, f'spam_model_v{SPAM_PIPELINE_VERSION}', base_dir)}/model"
     try:
-        return PipelineModel.load(model_dir)
-    except Exception:
-        model = train_spam_model(spark, base_dir)
-        try:
-            model.write().save(model_dir)
-        except Exception:
-            model.write().save(f"{run_folder(spark, 'spam_model')}/model")
-        return model
+        spark.read.text(f"{model_dir}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        train_spam_model(spark, base_dir).write().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -241,6 +236,17 @@ def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None =
     return per.withColumn("pct_correct", F.lit(100.0) * F.col("n_correct") / F.col("n_messages"))
 
 
+def spam_telling_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every term, how strongly its presence in a message points to spam (above 0) or to ham."""
+    df = tx.remove_stop_words(tx.tokenize(labelled_messages(spark, base_dir), "text"), "tokens")
+    n_spam, n_ham = df.agg(F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)).first()
+    terms = df.select("label", F.explode(F.array_distinct("filtered")).alias("term")).groupBy("term").agg(
+        F.count_if(F.col("label") == 1.0).alias("n_spam"), F.count_if(F.col("label") == 0.0).alias("n_ham")
+    )
+    share = (F.col("n_spam") + 1) / F.lit(n_spam + 2.0) / ((F.col("n_ham") + 1) / F.lit(n_ham + 2.0))
+    return terms.select("term", "n_spam", "n_ham", F.log(share).alias("log_odds"))
+
+
 # Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT msg_id, received_at, sender, label, text FROM messages)"
 _WS_CHARS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
@@ -311,3 +317,11 @@ SELECT sender, count(*) AS n_messages, count(*) FILTER (WHERE {_NORM_LABEL} = 's
        count(*) FILTER (WHERE {_NORM_LABEL} = 'spam') / count(*) AS spam_share
 FROM {_DISTINCT} m WHERE sender IS NOT NULL AND {_NORM_LABEL} IN ('ham', 'spam') GROUP BY sender
 """
+SPAM_TELLING_TERMS_SQL = f"""
+WITH m AS (SELECT msg_id, {_NORM_LABEL} = 'spam' AS spam, {_FILTERED} AS terms FROM {_DISTINCT} m
+           WHERE text IS NOT NULL AND {_NORM_LABEL} IN ('ham', 'spam')),
+n AS (SELECT count(*) FILTER (WHERE spam) AS s, count(*) FILTER (WHERE NOT spam) AS h FROM m),
+t AS (SELECT term, count(*) FILTER (WHERE spam) AS n_spam, count(*) FILTER (WHERE NOT spam) AS n_ham
+      FROM (SELECT spam, unnest(list_distinct(terms)) AS term FROM m) u GROUP BY term)
+SELECT term, n_spam, n_ham, ln(((n_spam + 1) / (s + 2)) / ((n_ham + 1) / (h + 2))) AS log_odds FROM t, n
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.keys import is_train
+from tablelab.functions.labels import clean_name
 from tablelab.operators.features import assemble, index_strings, index_vector_categories as fit_vector_indexer
 from tablelab.operators.features import categorical_pipeline, one_hot, vector_values
+from tablelab.operators.joins import join_lookup
 from tablelab.operators.metrics import exact_auc_value
 from tablelab.operators.models import fit_logistic, logistic, positive_probability
 from tablelab.sources.tables import read_table
@@ -23,6 +25,22 @@ def passenger_age_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("passenger_id", (F.col("age") * 2).alias("age_doubled"), F.pow("age", 2).alias("age_squared"))
 
 
+def passenger_ages_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing ages filled with the median age of passengers of the same title, else of all.
+
+    The title is what stands between the first comma of a name and the next
+    full stop. Medians are exact; ages are counted by value before the shuffle.
+    """
+    title = clean_name(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1))
+    df = read_table(spark, base_dir, "passengers").select("passenger_id", title.alias("title"), "age")
+    overall = df.agg(F.median("age")).first()[0]
+    medians = df.where(F.col("title").isNotNull()).groupBy("title").agg(F.median("age").alias("usual"))
+    return join_lookup(df, medians, ["title"], "left").select(
+        "passenger_id", "title", F.coalesce("age", "usual", F.lit(overall).cast("double")).alias("age_filled"),
+        F.col("age").isNull().alias("was_missing"),
+    )
+
+
 def one_hot_embarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Port of embarkation as a frequency index and k-1 indicator slots."""
     df = read_table(spark, base_dir, "passengers").where(F.col("embarked").isNotNull())
@@ -106,3 +124,9 @@ INDEX_VECTOR_CATEGORIES_SQL = (
     f"WITH p AS (SELECT passenger_id, {_SLOT_VALUES} FROM passengers WHERE {_COMPLETE_SLOTS}) "
     "SELECT passenger_id, [" + ", ".join(_slot_index_sql(i) for i in range(len(VECTOR_SLOTS))) + "] AS indexed FROM p"
 )
+PASSENGER_AGES_FILLED_SQL = r"""
+WITH p AS (SELECT passenger_id, age, nullif(trim(regexp_extract(name, '^[^,]*,([^.]*)\.', 1)), '') AS title FROM passengers),
+m AS (SELECT title, median(age) AS usual FROM p WHERE title IS NOT NULL GROUP BY title)
+SELECT passenger_id, title, coalesce(age, usual, (SELECT median(age) FROM p)) AS age_filled, age IS NULL AS was_missing
+FROM p LEFT JOIN m USING (title)
+"""

@@ -12,7 +12,7 @@ large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.numeric import format_fixed, half_up_sql, pearson, round_half_up
@@ -152,6 +152,34 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     return q.select("ticker", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def daily_price_moves(spark: SparkSession, base_dir: str, move: str = "abs(close - open)") -> DataFrame:
+    """Each day's move between open and close, as the SQL expression ``move`` states it."""
+    return distinct_prices(spark, base_dir).selectExpr("ticker", "trade_date", "open", "close", f"{move} AS abs_move")
+
+
+def ticker_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker: total return, volatility of daily returns and deepest fall from an earlier peak.
+
+    Days without a positive adjusted close are left out. A ticker has a few
+    hundred days a year, so its days fit into one task's window.
+    """
+    df = distinct_prices(spark, base_dir, ["ticker", "trade_date", "adj_close"], F.col("adj_close") > 0)
+    days = Window.partitionBy("ticker").orderBy("trade_date")
+    df = df.select(
+        "ticker", "trade_date", F.col("adj_close").alias("price"),
+        (F.col("adj_close") / F.lag("adj_close").over(days) - 1).alias("change"),
+        (1 - F.col("adj_close") / F.max("adj_close").over(days)).alias("fall"),
+    )
+    deepest = F.max(F.struct("fall", (-day_number("trade_date")).alias("earlier"), "trade_date"))
+    return df.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        (F.max_by("price", "trade_date") / F.min_by("price", "trade_date") - 1).alias("total_return"),
+        F.when(F.count("change") > 1, F.stddev_samp("change")).alias("volatility"),
+        deepest["fall"].alias("max_drawdown"),
+        deepest["trade_date"].alias("trough_date"),
+    )
+
+
 # Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT * FROM daily_prices)"
 _R = {c: half_up_sql(c) for c in PRICE_COLUMNS}
@@ -216,3 +244,15 @@ FIRST_PRICES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY trade_date, ticker) AS INTEGER) AS pos, *
 FROM {_DISTINCT} p ORDER BY trade_date, ticker LIMIT 5
 """
+DAILY_PRICE_MOVES_SQL = """
+SELECT DISTINCT ticker, trade_date, open, close, abs(close - open) AS abs_move FROM daily_prices
+"""
+TICKER_RISK_SQL = """
+WITH d AS (SELECT DISTINCT ticker, trade_date, adj_close AS p FROM daily_prices WHERE adj_close > 0),
+w AS (SELECT ticker, trade_date, p, p / lag(p) OVER days - 1 AS change, 1 - p / max(p) OVER days AS fall
+      FROM d WINDOW days AS (PARTITION BY ticker ORDER BY trade_date))
+SELECT ticker, count(*) AS n_days, arg_max(p, trade_date) / arg_min(p, trade_date) - 1 AS total_return,
+       stddev_samp(change) AS volatility, max(fall) AS max_drawdown,
+       first(trade_date ORDER BY fall DESC, trade_date) AS trough_date
+FROM w GROUP BY ticker
+"""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.labels import MESSAGE_CLASSES, char_count, clean_name, normalized_label
 from tablelab.operators.cleaning import dedupe
-from tablelab.sources.tables import job_folder, read_table
+from tablelab.sources.tables import read_table, run_folder
 
 MESSAGE_COLUMNS = ["msg_id", "received_at", "sender", "label", "text", "n_chars"]
 PRICE_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "adj_close"]
@@ -60,20 +60,19 @@ def append_new_rows(
     whole history. Partition columns are also part of the join key.
     """
     existing = read_if_exists(spark, path)
-    cached = False
-    if existing is not None:
-        on = list(dict.fromkeys([*partition_by, *keys]))
+    if existing is None:
+        _write(rows, path, partition_by)
+        return
+    on = list(dict.fromkeys([*partition_by, *keys]))
+    arrived = rows.persist() if partition_by else rows
+    try:
         if partition_by:
-            rows = rows.persist()
-            cached = True
-            touched = rows.select(*partition_by).distinct().collect()
+            touched = arrived.select(*partition_by).distinct().collect()
             existing = existing.where(_partition_filter(partition_by, touched))
-        rows = rows.join(existing.select(*on), on, "left_anti")
-    try:
-        _write(rows, path, partition_by)
+        _write(arrived.join(existing.select(*on), on, "left_anti"), path, partition_by)
     finally:
-        if cached:
-            rows.unpersist()
+        if partition_by:
+            arrived.unpersist()
 
 
 def _partition_filter(columns: Sequence[str], values) -> Column:
@@ -107,7 +106,7 @@ def validate_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is rejected for null text, a null label, or a label that is not
     ham or spam after trimming and lower-casing. Clean rows carry the
     normalised label, the text exactly as given, its length in code points
-    and ``received_day`` (the partition column of the clean table).
+    and ``received_day`` (the partition column of both tables).
     """
     norm = normalized_label("label")
     reason = (
@@ -126,7 +125,7 @@ def validate_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.to_date("received_at").alias("received_day"),
     )
     bad = tagged.where(F.col("reason").isNotNull()).select(
-        "msg_id", "received_at", "sender", "label", "text", "reason"
+        "msg_id", "received_at", "sender", "label", "text", "reason", F.to_date("received_at").alias("received_day")
     )
     return clean, bad
 
@@ -134,16 +133,17 @@ def validate_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_messages(spark: SparkSession, raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Validate, de-duplicate and append one batch of raw messages.
 
-    The de-duplicated batch feeds both the clean table and the quarantine, so
-    it is persisted for the two appends and released afterwards.
+    Repeated deliveries are identical, so all copies of a message are valid or
+    none is, and each side is de-duplicated on its own.
     """
-    distinct = dedupe(raw, ["msg_id"]).persist()
-    try:
-        clean, bad = validate_messages(distinct)
-        append_new_rows(spark, clean, table_dir, ["msg_id"], partition_by=["received_day"])
-        append_new_rows(spark, bad, quarantine_dir, ["msg_id"])
-    finally:
-        distinct.unpersist()
+    clean, bad = validate_messages(raw)
+    append_new_rows(spark, dedupe(clean, ["msg_id"]), table_dir, ["msg_id"], partition_by=["received_day"])
+    append_new_rows(spark, dedupe(bad, ["msg_id"]), quarantine_dir, ["msg_id"], partition_by=["received_day"])
+
+
+def _written(spark: SparkSession, path: str, like: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table at ``path``, read with the types of ``like``, so that one without rows can be read as well."""
+    return spark.read.schema(like.schema).parquet(path).select(*columns)
 
 
 def load_messages(
@@ -152,14 +152,15 @@ def load_messages(
     """Ingest the raw messages; return the clean table as written.
 
     The clean table is partitioned by received date; rejected rows go to the
-    quarantine with their reason. Without explicit folders, both live in a
-    folder of the shared checkpoint area that is fixed for this input, so a
-    rerun finds them and appends nothing new.
+    quarantine with their reason. Without explicit folders, both are new
+    folders of the shared checkpoint area. A rerun into named folders appends
+    only what they do not hold yet.
     """
-    table_dir = table_dir or job_folder(spark, "messages_clean", base_dir)
-    quarantine_dir = quarantine_dir or job_folder(spark, "messages_quarantine", base_dir)
-    write_messages(spark, read_table(spark, base_dir, "messages", declared=True), table_dir, quarantine_dir)
-    return spark.read.parquet(table_dir).select(*MESSAGE_COLUMNS)
+    table_dir = table_dir or run_folder(spark, "messages_clean")
+    quarantine_dir = quarantine_dir or run_folder(spark, "messages_quarantine")
+    raw = read_table(spark, base_dir, "messages", declared=True)
+    write_messages(spark, raw, table_dir, quarantine_dir)
+    return _written(spark, table_dir, validate_messages(raw)[0], MESSAGE_COLUMNS)
 
 
 def load_daily_prices(
@@ -170,27 +171,27 @@ def load_daily_prices(
     The clean table holds one row per (ticker, trade_date) and is
     partitioned by the year of the trade date.
     """
-    table_dir = table_dir or job_folder(spark, "daily_prices_clean", base_dir)
-    quarantine_dir = quarantine_dir or job_folder(spark, "daily_prices_quarantine", base_dir)
+    table_dir = table_dir or run_folder(spark, "daily_prices_clean")
+    quarantine_dir = quarantine_dir or run_folder(spark, "daily_prices_quarantine")
     raw = dedupe(read_table(spark, base_dir, "daily_prices", declared=True), ["ticker", "trade_date"])
     impossible = F.col("high") < F.col("low")
     clean = raw.where(~impossible).withColumn("year", F.year("trade_date"))
     bad = raw.where(impossible).withColumn("reason", F.lit("high below low"))
     append_new_rows(spark, clean, table_dir, ["ticker", "trade_date"], partition_by=["year"])
     append_new_rows(spark, bad, quarantine_dir, ["ticker", "trade_date"])
-    return spark.read.parquet(table_dir).select(*PRICE_COLUMNS)
+    return _written(spark, table_dir, clean, PRICE_COLUMNS)
 
 
 def load_bookings(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ingest bookings: names trimmed (blank becomes null), one row per booking id."""
-    table_dir = table_dir or job_folder(spark, "bookings_clean", base_dir)
+    table_dir = table_dir or run_folder(spark, "bookings_clean")
     raw = dedupe(read_table(spark, base_dir, "bookings", declared=True), ["booking_id"])
     clean = raw.select(
         "booking_id", clean_name("company").alias("company"), clean_name("person").alias("person"), "sales",
         "booked_on",
     )
     append_new_rows(spark, clean, table_dir, ["booking_id"])
-    return spark.read.parquet(table_dir).select(*BOOKING_COLUMNS)
+    return _written(spark, table_dir, clean, BOOKING_COLUMNS)
 
 
 _NORM = r"lower(regexp_replace(label, '^\s+|\s+$', '', 'g'))"

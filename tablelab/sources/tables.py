@@ -7,7 +7,6 @@ differences between files and fails fast when a producer changes a type.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,16 +81,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output folder of ``job`` for one input folder.
-
-    The same input always maps to the same folder, so a rerun finds the
-    table that an earlier run wrote and can append only what is missing.
-    """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tablelab/{job}/{digest}"
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (never reused)."""
     return f"{shared_root(spark)}/tablelab/{job}/run-{uuid.uuid4().hex}"

@@ -63,3 +63,27 @@ def test_append_new_rows_with_two_partition_columns(spark):
     I.append_new_rows(spark, more, path, ["id"], partition_by=["region", "year"])
     got = sorted((r.id, r.region, r.year) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a", 2024), (2, "b", 2024), (3, "a", 2025), (4, "b", 2025)]
+
+
+def test_later_batches_leave_nothing_cached(spark, mid_dir):
+    raw = I.read_table(spark, mid_dir, "messages", declared=True)
+    table, quarantine = fresh("leak"), fresh("leakq")
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    for i in range(3):
+        I.write_messages(spark, raw.where(f"msg_id % 3 = {i}"), table, quarantine)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+
+def test_new_input_under_an_old_path_is_loaded(spark, mid_dir):
+    folder = fresh("input")
+    for limit in (50, 20):
+        bookings = I.read_table(spark, mid_dir, "bookings").where(f"booking_id % 100 < {limit}")
+        bookings.write.mode("overwrite").parquet(f"{folder}/bookings.parquet")
+        assert I.load_bookings(spark, folder).count() == bookings.select("booking_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["messages", "daily_prices", "bookings"])
+def test_empty_tables_load_as_no_rows(spark, mid_dir, name):
+    folder = fresh("empty")
+    I.read_table(spark, mid_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert getattr(I, f"load_{name}")(spark, folder).count() == 0

@@ -129,9 +129,6 @@ def test_tf_idf_weights(spark):
     assert set(rows) == {(1, "spark"), (1, "fast"), (2, "spark")}
     assert rows[(1, "fast")] == (2.0, pytest.approx(tx.idf_value(3, 1)))
     assert rows[(2, "spark")][1] == pytest.approx(tx.idf_value(3, 2))
-    # Both terms occur twice; the tie goes to the smaller term.
-    capped = tx.tf_idf(df, "doc_id", "terms", vocab_size=1).collect()
-    assert {r.term for r in capped} == {"fast"}
 
 
 def test_distinct_senders_within_five_percent(spark, mid_dir):

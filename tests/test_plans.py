@@ -58,10 +58,9 @@ def test_per_message_term_counts_reuse_the_deduplication(spark, mid_dir):
     assert plan.count("Exchange hashpartitioning(token") == 1
 
 
-def test_tf_idf_reads_messages_once_and_broadcasts_vocabulary(spark, mid_dir):
+def test_tf_idf_keeps_every_term(spark, mid_dir):
     plan = final_plan(messages.message_tf_idf(spark, mid_dir))
-    assert plan.count("FileScan parquet") == 1 and plan.count("ReusedExchange") == 2
-    assert "BroadcastExchange" in plan and "TakeOrderedAndProject(limit=262145" in plan
+    assert "Limit" not in plan and "TakeOrdered" not in plan
 
 
 def test_second_highest_limits_groups_before_the_shuffle(spark, mid_dir):
@@ -69,14 +68,14 @@ def test_second_highest_limits_groups_before_the_shuffle(spark, mid_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_lookup_join_broadcasts_only_when_small(spark):
-    big = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    small = big.groupBy("k").agg(F.sum("v").alias("total"))
-    assert "BroadcastHashJoin" in final_plan(join_lookup(big, small, ["k"]))
+def test_lookup_join_spreads_a_dominant_key(spark):
+    big = spark.range(1000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(-1)).alias("k"), F.col("id").alias("v"))
+    totals = big.groupBy("k").agg(F.sum("v").alias("total"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        fallback = join_lookup(big, small, ["k"], max_broadcast_rows=2)
-        assert "BroadcastHashJoin" not in final_plan(fallback)
-        assert fallback.count() == 1000
+        joined = join_lookup(big, totals, ["k"])
+        assert "BroadcastHashJoin" not in final_plan(joined)
+        assert joined.columns == ["k", "v", "total"] and joined.count() == 1000
+        assert joined.where("k = -1").select("total").distinct().count() == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
