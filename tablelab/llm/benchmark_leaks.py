@@ -140,7 +140,7 @@ def find_benchmark_text(
             F.array_sort(F.array_union("before_.items", "items")).alias("items"),
         )
     if blocks > 1:
-        found = map_column(found, "hits", [*keep, "n_words", "items"], lambda: _join_hits, HITS[["hits"]])
+        found = map_column(found, "hits", [*keep, "n_words", "items"], lambda: _join_hits, HITS[1:2])
     return found.select(*keep, "n_words", "hits", "items")
 
 

@@ -17,7 +17,7 @@ WORDS = (
 WRAPPERS = (
     "<article {m}>{}</article>", '<main {m}><article {m} class="post">{}</article></main>', '<div {m} class="article-body">{}</div>',
     '<div {m} id="content">{}</div>', "<main {m}>{}</main>", '<section {m} class="entry-content">{}</section>',
-    '<div {m} class="story-text">{}</div>', "<div {m}>{}</div>", "<article {m}><div {m}>{}</div></article>",
+    '<div {m} class="story-text">{}</div>', "<div {m}>{}</div>", "<article {m}><div {m}>{}</div></article>", "{}",
 )
 BEFORE = (
     "<nav {b}><ul {b}>{links}</ul></nav>", '<header {b}><div {b} class="logo">{short}</div></header>',
