@@ -10,6 +10,7 @@ from tablelab.plans import messages as M
 from tests.sql_check import assert_same, duck
 
 PARITY = [
+    (M.spam_telling_terms, M.SPAM_TELLING_TERMS_SQL),
     (M.message_lengths, M.MESSAGE_LENGTHS_SQL),
     (M.length_by_class, M.LENGTH_BY_CLASS_SQL),
     (M.recode_message_class, M.RECODE_MESSAGE_CLASS_SQL),
