@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import (
+    OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -91,19 +93,23 @@ def standard_scale(df: DataFrame, input_col: str, output_col: str):
     return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=False, withStd=True).fit(df)
 
 
-def categorical_pipeline(numeric: Sequence[str], categorical: Sequence[str], model, output: str = "features") -> Pipeline:
+def fit_with_categories(
+    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], model, output: str = "features"
+) -> PipelineModel:
     """Index and one-hot encode categories, assemble them after the numbers, fit ``model``.
 
-    The stages are fitted once, on the rows given to ``fit``, and applied
-    unchanged to other rows; a category first seen at scoring time gets its
-    own slot instead of failing the job.
+    All stages are fitted on ``train`` and applied unchanged to other rows. The
+    rarest category has no indicator of its own: it is the base that the others
+    are compared with, so the indicators are independent beside an intercept.
+    Nulls and categories first seen at scoring time count as that base.
     """
-    stages = []
-    encoded = []
+    stages, encoded = [], []
     for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=[f"{c}_index"], outputCols=[f"{c}_vec"], handleInvalid="keep"))
+        labels = StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="skip").fit(train).labels
+        if len(labels) < 2:
+            continue  # one category tells rows apart no better than the intercept
+        stages.append(StringIndexerModel.from_labels(labels[:-1], c, f"{c}_index", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=[f"{c}_index"], outputCols=[f"{c}_vec"], dropLast=True))
         encoded.append(f"{c}_vec")
     stages.append(VectorAssembler(inputCols=[*numeric, *encoded], outputCol=output, handleInvalid="skip"))
-    stages.append(model)
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[*stages, model]).fit(train)

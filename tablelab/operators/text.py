@@ -10,8 +10,8 @@ TF-IDF weights) are grouped aggregations:
   that partitioning and adds no shuffle;
 - per-term totals then combine map-side, so a very common term is summed
   before it is shuffled;
-- weights reach the documents through a vocabulary capped at a fixed size,
-  which bounds the broadcast table.
+- weights reach the documents by a join in which each term is dealt into
+  several parts, so a very common term is spread over tasks.
 """
 
 from __future__ import annotations
@@ -24,20 +24,6 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.joins import join_lookup
 
-# Spark ML's default English stop-word list (181 words), in its own order.
-ENGLISH_STOP_WORDS = (
-    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her "
-    "hers herself it its itself they them their theirs themselves what which who whom this that these "
-    "those am is are was were be been being have has had having do does did doing a an the and but if or "
-    "because as until while of at by for with about against between into through during before after "
-    "above below to from up down in out on off over under again further then once here there when where "
-    "why how all any both each few more most other some such no nor not only own same so than too very s "
-    "t can will just don should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd "
-    "they'd i'm you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't "
-    "weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't "
-    "couldn't cannot could here's how's let's ought that's there's what's when's where's who's why's would"
-).split()
-
 # Separator of the regex tokenizer by default: anything but an ASCII word character.
 NON_WORD = "[^A-Za-z0-9_]"
 
@@ -62,7 +48,7 @@ def regex_tokenize(df: DataFrame, input_col: str, output_col: str = "tokens", pa
 
 def remove_stop_words(df: DataFrame, input_col: str, output_col: str = "filtered") -> DataFrame:
     """Drop English stop words, ignoring case; the rest keep order and repeats."""
-    return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=list(ENGLISH_STOP_WORDS)).transform(df)
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col).transform(df)
 
 
 def ngrams(df: DataFrame, input_col: str, output_col: str = "ngrams", n: int = 2) -> DataFrame:

@@ -177,7 +177,7 @@ def spam_pipeline(buckets: int = 1 << 14) -> Pipeline:
         stages=[
             SQLTransformer(statement="SELECT *, CAST(char_length(text) AS DOUBLE) AS length FROM __THIS__"),
             Tokenizer(inputCol="text", outputCol="tokens"),
-            StopWordsRemover(inputCol="tokens", outputCol="filtered", stopWords=list(tx.ENGLISH_STOP_WORDS)),
+            StopWordsRemover(inputCol="tokens", outputCol="filtered"),
             HashingTF(inputCol="filtered", outputCol="tf", numFeatures=buckets),
             IDF(inputCol="tf", outputCol="tf_idf"),
             VectorAssembler(inputCols=["tf_idf", "length"], outputCol="features"),
@@ -248,6 +248,19 @@ def spam_telling_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Expected results as DuckDB SQL over the raw tables, registered as views by name.
+# Spark ML's default English stop-word list (181 words), in its own order.
+ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her "
+    "hers herself it its itself they them their theirs themselves what which who whom this that these "
+    "those am is are was were be been being have has had having do does did doing a an the and but if or "
+    "because as until while of at by for with about against between into through during before after "
+    "above below to from up down in out on off over under again further then once here there when where "
+    "why how all any both each few more most other some such no nor not only own same so than too very s "
+    "t can will just don should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd "
+    "they'd i'm you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't "
+    "weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't "
+    "couldn't cannot could here's how's let's ought that's there's what's when's where's who's why's would"
+).split()
 _DISTINCT = "(SELECT DISTINCT msg_id, received_at, sender, label, text FROM messages)"
 _WS_CHARS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 _WS_CLASS = r"'[ \t\n\r\x0b\f]'"
@@ -255,7 +268,7 @@ TOKENS_SQL = (
     f"(CASE WHEN text = '' THEN [''] WHEN rtrim(text, {_WS_CHARS}) = '' THEN CAST([] AS VARCHAR[]) "
     f"ELSE string_split_regex(rtrim(lower(text), {_WS_CHARS}), {_WS_CLASS}) END)"
 )
-_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in tx.ENGLISH_STOP_WORDS) + "]"
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 _NORM_LABEL = r"lower(regexp_replace(label, '^\s+|\s+$', '', 'g'))"
 
 MESSAGE_LENGTHS_SQL = f"SELECT msg_id, CAST(length(text) AS INTEGER) AS length FROM {_DISTINCT} m"

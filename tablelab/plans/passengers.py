@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.keys import is_train
 from tablelab.functions.labels import clean_name
 from tablelab.operators.features import assemble, index_strings, index_vector_categories as fit_vector_indexer
-from tablelab.operators.features import categorical_pipeline, one_hot, vector_values
+from tablelab.operators.features import fit_with_categories, one_hot, vector_values
 from tablelab.operators.joins import join_lookup
 from tablelab.operators.metrics import exact_auc_value
 from tablelab.operators.models import fit_logistic, logistic, positive_probability
@@ -92,8 +92,7 @@ def survival_with_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     model, and applied unchanged to the test rows.
     """
     ex = survival_examples(spark, base_dir)
-    pipeline = categorical_pipeline(SURVIVAL_FEATURES, ["sex", "embarked"], logistic())
-    model = pipeline.fit(ex.where(is_train("passenger_id")))
+    model = fit_with_categories(ex.where(is_train("passenger_id")), SURVIVAL_FEATURES, ["sex", "embarked"], logistic())
     return _held_out_report(spark, model.transform(ex.where(~is_train("passenger_id"))))
 
 

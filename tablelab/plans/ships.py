@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.keys import is_train
 from tablelab.functions.numeric import pearson
-from tablelab.operators.features import assemble, categorical_pipeline, index_strings
+from tablelab.operators.features import assemble, fit_with_categories, index_strings
 from tablelab.operators.metrics import regression_summary
 from tablelab.operators.models import fit_least_squares, least_squares, tree_regressor
 from tablelab.sources.tables import read_table
@@ -55,11 +55,10 @@ def crew_regression_with_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares for crew with the cruise line one-hot encoded as well.
 
     The line index and encoding are fitted on training ships only; a line
-    seen only among test ships gets the spare slot rather than an error.
+    seen only among test ships counts as the rarest one rather than as an error.
     """
     df = read_table(spark, base_dir, "ships").withColumn("label", F.col("crew"))
-    pipeline = categorical_pipeline(SHIP_FEATURES, ["cruise_line"], least_squares())
-    model = pipeline.fit(df.where(is_train("ship_id")))
+    model = fit_with_categories(df.where(is_train("ship_id")), SHIP_FEATURES, ["cruise_line"], least_squares())
     test = regression_summary(model.transform(df.where(~is_train("ship_id")))).first()
     rows = [("test_rmse", test.rmse), ("test_r2", test.r2), ("test_mse", test.mse), ("n_test", float(test.n))]
     return spark.createDataFrame(rows, "metric string, value double")

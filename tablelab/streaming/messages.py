@@ -15,6 +15,8 @@ messages ever seen; the output table is the only record.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +99,19 @@ def start_class_counts(
     return _start(message_stream(spark, source, files_per_batch), per_batch, checkpoint_dir, available_now, interval)
 
 
-def hourly_class_counts(spark: SparkSession, accepted_dir: str) -> DataFrame:
-    """Distinct messages per (hour, label) among those counted so far."""
+def hourly_class_counts(
+    spark: SparkSession, accepted_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Distinct messages per (hour, label) among those counted so far.
+
+    With ``first_day`` or ``last_day`` only the folders of days in that range
+    are read, so a report on recent days costs the same however long the history is.
+    """
     accepted = spark.read.parquet(accepted_dir)
+    if first_day is not None:
+        accepted = accepted.where(F.col("received_day") >= F.lit(first_day))
+    if last_day is not None:
+        accepted = accepted.where(F.col("received_day") <= F.lit(last_day))
     return accepted.groupBy("hour", "label").agg(F.count(F.lit(1)).alias("n_messages"))
 
 

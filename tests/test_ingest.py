@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelab.sources import ingest as I
+from tablelab.streaming.messages import hourly_class_counts
 from tests.sql_check import assert_same, duck
+from tests.test_plans import plan_of
 
 
 def fresh(name: str) -> str:
@@ -87,3 +91,11 @@ def test_empty_tables_load_as_no_rows(spark, mid_dir, name):
     folder = fresh("empty")
     I.read_table(spark, mid_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert getattr(I, f"load_{name}")(spark, folder).count() == 0
+
+
+def test_hourly_counts_read_only_the_days_asked_for(spark, tmp_path):
+    rows = spark.sql("SELECT id AS msg_id, 'ham' AS label, timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(id) AS hour FROM range(5)")
+    rows.withColumn("received_day", F.to_date("hour")).write.partitionBy("received_day").parquet(f"{tmp_path}/counted")
+    found = hourly_class_counts(spark, f"{tmp_path}/counted", date(2024, 1, 2), date(2024, 1, 3))
+    assert sorted(r.hour.day for r in found.collect()) == [2, 3]
+    assert "PartitionFilters: [isnotnull(received_day" in plan_of(found)

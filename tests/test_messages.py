@@ -37,7 +37,7 @@ def test_matches_expected_sql(spark, request, scale, job, sql):
 def test_stop_words_match_spark_default():
     from pyspark.ml.feature import StopWordsRemover
 
-    assert tx.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+    assert M.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
 
 
 def test_tokenizer_edge_cases(spark):

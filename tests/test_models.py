@@ -4,6 +4,7 @@ brute-force recomputation and model laws where it cannot."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -222,6 +223,19 @@ def test_spam_detection_beats_ham_share(spark, mid_dir):
     assert acc > rows["ham"].n_messages / n
 
 
+def test_category_encoding_leaves_one_solution(spark, mid_dir):
+    """Held-out error equals that of least squares on indicators with the rarest line as base."""
+    rows = ships.read_table(spark, mid_dir, "ships").dropna(subset=ships.SHIP_FEATURES).withColumn("train", is_train("ship_id")).collect()
+    seen = Counter(r.cruise_line for r in rows if r.train)
+    base = max(seen, key=lambda line: (-seen[line], line))
+    lines = sorted(set(seen) - {base})
+    x = np.array([[*(float(r[c]) for c in ships.SHIP_FEATURES), *(float(r.cruise_line == line) for line in lines), 1.0] for r in rows])
+    y, train = np.array([float(r.crew) for r in rows]), np.array([r.train for r in rows])
+    w = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    got = {r.metric: r.value for r in ships.crew_regression_with_line(spark, mid_dir).collect()}
+    assert got["test_rmse"] == pytest.approx(np.sqrt(np.mean((x[~train] @ w - y[~train]) ** 2)), rel=1e-6)
+
+
 def test_categorical_pipelines(spark, mid_dir, large_dir):
     plain = passengers.survival_classification(spark, mid_dir).first()
     cat = passengers.survival_with_categories(spark, mid_dir).first()
