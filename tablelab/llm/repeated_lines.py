@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.operators.joins import join_lookup
 
 BLANKS = " \t\n\v\f\r"
 
@@ -61,7 +62,7 @@ def drop_repeated_lines(
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     frequent = repeated_lines(docs, text, min_docs, min_chars).select("line")
     hashes = F.array_distinct(F.transform(line_keys(text_), key_hash))
-    found = rows.select(key_.alias("key"), F.explode(hashes).alias("line")).join(frequent, "line")
+    found = join_lookup(rows.select(key_.alias("key"), F.explode(hashes).alias("line")), frequent, ["line"])
     found = found.groupBy("key").agg(F.collect_set("line").alias("drop"))
 
     lines = F.split(text_, "\n", -1)
