@@ -34,8 +34,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies, and all others; rows without an id stay."""
-    found = similar_documents.similar_documents(docs)
+    """The document with the least id of each group of near copies, and all others; rows without an id stay.
+
+    Near copies share four fifths of their five-word runs.
+    """
+    found = similar_documents.similar_documents(docs, n=5, percent=80)
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy"))
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 

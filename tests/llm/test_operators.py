@@ -261,6 +261,14 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert 0.6 * n < len(kept) <= n and all(r.restored for r in kept)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark, small_dir):
+    # 96 and 100 five-word runs, 88 in both: similarity 0.81. The third text shares 83 of 100 with the first: 0.71.
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, [*words[:92], *(f"x{i}" for i in range(8))], [*words[:87], *(f"y{i}" for i in range(17))]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, small_dir).collect()) == [0, 2]
+
+
 def test_digest_of_kept_lines(spark, small_dir):
     rows = jobs.documents_without_repeated_lines(spark, small_dir).where("n_dropped = 0").collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
