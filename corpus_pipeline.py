@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm import benchmark_leaks, jobs, repeated_lines, similar_documents, toxicity
+from tablelab.llm.arrow_rows import unused_name
 from tablelab.sources.tables import read_table, run_folder
 
 
@@ -34,13 +35,20 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies, and all others; rows without an id stay.
+    """One row of each group of near copies, the one with the least id, and all other rows.
 
-    Near copies share four fifths of their five-word runs.
+    Near copies share four fifths of their five-word runs. Rows are told apart by
+    a number of their own, as ids may repeat or be missing; the numbered rows are
+    written first, so that each keeps its number.
     """
-    found = similar_documents.similar_documents(docs, n=5, percent=80)
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    number, path = unused_name(docs, "row_number"), run_folder(spark, "numbered")
+    numbered = docs.withColumn(number, F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    found = similar_documents.similar_documents(numbered, number, n=5, percent=80).select(F.col("doc_id").alias("row"), "component_id")
+    ids = numbered.select(F.col(number).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", number).alias("place"))
+    kept = found.join(ids, "row").groupBy("component_id").agg(F.min("place")[number].alias(number))
+    return numbered.join(kept.select(number), number, "left_semi").drop(number)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -269,6 +269,14 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark, small_dir):
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, small_dir).collect()) == [0, 2]
 
 
+def test_pipeline_drops_near_copies_by_row(spark, small_dir):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, b), (None, c), (None, c), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.without_near_copies(spark, docs, small_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
+
+
 def test_digest_of_kept_lines(spark, small_dir):
     rows = jobs.documents_without_repeated_lines(spark, small_dir).where("n_dropped = 0").collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
