@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a tree-structured graphical model.
 
-Every block element of a page is a node that is either main text or not. What an
-element is, what its names say and how much text and how many links it holds
+Every block element of a page is a node that is either main text or not, and so is
+each run of text that stands between blocks in no block at all. What an element is, what its names say and how much text and how many links it holds
 speak for one or the other; potentials between parent and child make neighbours
 in the tree agree. Messages passed up and then down the tree (sum-product) give
 each node's probability of being main text.
@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+[^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
+#: Stands for the tag of a run of text in no block; browsers show such text as a paragraph.
+BARE = ("", "")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.IGNORECASE)
@@ -64,9 +66,19 @@ def read_page(html: str) -> Page:
     """The blocks and texts of a page; unclosed, misplaced and cut-off tags are read as browsers do, roughly."""
     page, open_, links, at = Page(), [], 0, 0
 
+    def add_block(tag: tuple[str, str]) -> int:
+        page.parents.append(open_[-1][1] if open_ else -1)
+        page.tags.append(tag)
+        page.words.append(0)
+        page.linked.append(0)
+        return len(page.parents) - 1
+
     def add(text: str) -> None:
         if text:
             block = open_[-1][1] if open_ else -1
+            if block < 0 and text.strip():
+                last = len(page.tags) - 1
+                block = last if page.tags and page.tags[last] == BARE else add_block(BARE)
             page.texts.append((block, unescape(text) if "&" in text else text))
             if block >= 0 and (n := len(text.split())):
                 page.words[block] += n
@@ -97,11 +109,7 @@ def read_page(html: str) -> Page:
             open_.pop()
         if name in ("html", "body"):
             continue
-        page.parents.append(open_[-1][1] if open_ else -1)
-        page.tags.append((name, attributes))
-        page.words.append(0)
-        page.linked.append(0)
-        open_.append((name, len(page.parents) - 1))
+        open_.append((name, add_block((name, attributes))))
     rest = html[at:]
     add(rest[: rest.rfind("<")] if re.search(r"<[/a-zA-Z!][^>]*\Z", rest) else rest)
     return page
@@ -111,7 +119,7 @@ def read_page(html: str) -> Page:
 def _tag_features(name: str, attributes: str) -> tuple[str, ...]:
     names = {word.lower() for value in _NAMES.findall(attributes) for word in _NAME.findall(value)}
     hidden = ("hidden",) if attributes and _HIDDEN.search(_NAMES.sub("", attributes)) else ()
-    return (f"<{name}>", *sorted(w.removesuffix("s") if len(w) > 3 else w for w in names), *hidden)
+    return (f"<{name or 'p'}>", *sorted(w.removesuffix("s") if len(w) > 3 else w for w in names), *hidden)
 
 
 def _text_features(words: int, linked: int) -> tuple[str, ...]:
@@ -210,13 +218,13 @@ def train(n_pages: int = 45, rounds: int = 60) -> PageModel:
 def main_text(html: str | None, model: PageModel) -> str:
     """The text of the blocks that are likelier main text than not, in page order, with single spaces.
 
-    Text outside all blocks counts as main text only if the page has no block
-    of main text. Null and empty pages have an empty text.
+    If no block is, all text outside the page's elements counts as main text.
+    Null and empty pages have an empty text.
     """
     page = read_page(html or "")
     odds = beliefs(page.parents, model.unary(page), model.pairs)[0]
     if not any(odds[block] > 0 for block, text in page.texts if block >= 0 and text.strip()):
-        return " ".join("".join([text if block < 0 else " " for block, text in page.texts]).split())
+        odds = [float(tag == BARE) for tag in page.tags]
     return " ".join("".join([text if block == -2 or block >= 0 and odds[block] > 0 else " " for block, text in page.texts]).split())
 
 

@@ -122,6 +122,12 @@ def test_page_text_of_odd_pages(spark):
     assert (got[1], got[2], got[3], got[4]) == ("", "", "plain <text", "cut off")
 
 
+def test_text_directly_in_the_page_can_be_main_text():
+    line = "the river rose after three days of rain and people moved their boats uphill"
+    page = f"<body><h1>Title</h1>{line},<br>{line} <b>aga</b>in, {line}.<div class='footer'>All rights</div></body>"
+    assert page_text.main_text(page, page_text.train()) == f"Title {line}, {line} again, {line}."
+
+
 def test_beliefs_match_all_labellings():
     parents, unary, pairs = [-1, 0, 0, 2], [0.3, -1.0, 0.5, 2.0], (0.7, -0.2, 0.1, 0.9)
     total, ones = 0.0, np.zeros(4)
