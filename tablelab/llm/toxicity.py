@@ -158,13 +158,15 @@ def labelled_texts(
 ) -> list[tuple[str | None, int]]:
     """At most ``most`` texts with labels, picked by a hash of their keys from the rows where ``usable(key)``.
 
+    Rows that share a key give one text, the one with the least hash.
     More labelled texts hardly change a lexicon, and this many fit into the
     driver's memory; the ids picked are few enough to broadcast.
     """
     rows = labels.where(F.col(label).isin(0, 1) & usable(F.col(key))).select(F.col(key).alias("key_"), F.col(label).alias("label_"))
-    picked = rows.orderBy(F.xxhash64("key_"), "key_").limit(most)
+    picked = rows.distinct().orderBy(F.xxhash64("key_"), "key_").limit(most)
     found = docs.select(F.col(key).alias("key_"), F.col(text).alias("text_")).join(F.broadcast(picked), "key_")
-    return [(row["text_"], row["label_"]) for row in found.select("text_", "label_").toLocalIterator()]
+    texts = found.groupBy("key_", "label_").agg(F.min_by("text_", F.xxhash64("text_")).alias("text_"))
+    return [(row["text_"], row["label_"]) for row in texts.select("text_", "label_").toLocalIterator()]
 
 
 SCORE = T.StructType([T.StructField("score", T.DoubleType())])

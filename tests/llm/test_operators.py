@@ -151,6 +151,13 @@ def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     assert max(score(None), score(""), score("old river boat"), score("an idiot proof bridge")) < 0.3
 
 
+def test_labelled_texts_are_one_for_each_key(spark):
+    docs = spark.createDataFrame([(i if i < 20 else 7, f"text {i}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in [*range(20), *[7] * 50]], "doc_id long, toxic int")
+    texts = toxicity.labelled_texts(docs, labels, lambda key: F.lit(True), most=20)
+    assert len(texts) == 20 and {(f"text {i}", i % 2) for i in range(20) if i != 7} < set(texts)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # All addresses and numbers are made up.
     texts = [
