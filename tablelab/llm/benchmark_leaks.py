@@ -107,6 +107,17 @@ def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct rows of ``items`` (item, text), dealt into blocks of about ``block_bytes`` of text.
+
+    They are dealt by item and text together, so that a text of many items is spread over all blocks.
+    """
+    items = items.where("text is not null").distinct()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, ceil(total / block_bytes))
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", item: str = "item_id",
     item_text: str = "text", window: int = 10, block_bytes: int = 32_000_000,
@@ -124,12 +135,11 @@ def find_benchmark_text(
     fits into memory.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, ceil(total / block_bytes))
+    parts = item_blocks(items, block_bytes)
+    blocks = len(parts)
     found = docs.select(*keep, F.col(text).alias("text_"))
-    for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.where("text is not null").collect()])
+    for block, part in enumerate(parts):
+        sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
         start = partial(_search, sent, window)
         if block == 0:
             found = map_column(found, "text_", keep if blocks == 1 else [*keep, "text_"], start, HITS)

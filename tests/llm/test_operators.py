@@ -84,6 +84,12 @@ def test_benchmark_passages_match_a_plain_search(spark, docs):
         assert got == want
 
 
+def test_benchmark_text_of_many_items_is_spread_over_blocks(spark):
+    items = spark.createDataFrame([(str(i % 400), "the text they share") for i in range(800)], "item string, text string")
+    sizes = [block.count() for block in benchmark_leaks.item_blocks(items, 100 * 19)]
+    assert len(sizes) == 4 and sum(sizes) == 400 and max(sizes) < 150
+
+
 def test_repeated_lines_match_a_plain_count(docs):
     texts = made_up_texts()
 
