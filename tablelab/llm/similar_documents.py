@@ -125,12 +125,14 @@ def _sketch(sent: Broadcast, n: int, percent: int) -> Callable[[list], dict]:
 
 
 def common_ngrams(docs: DataFrame, text: str, n: int, sample: int = 4000, least: int = 12) -> np.ndarray:
-    """N-grams found in ``least`` or more of about ``sample`` texts.
+    """N-grams found in ``least`` or more of about ``sample`` texts, or of a fixed share of the texts if that is more.
 
-    They only steer which parts are compared, so the sample has no influence on
-    what is found.
+    The share is such that a passage of ``TILE`` texts is expected twice ``least``
+    times, however many texts there are; fewer texts are compared in one tile
+    anyway. They only steer which parts are compared, so the sample has no
+    influence on what is found.
     """
-    every = max(1, docs.count() // sample)
+    every = max(1, min(docs.count() // sample, TILE // (2 * least)))
     some = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0).select(text).distinct()
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

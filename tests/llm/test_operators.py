@@ -232,6 +232,13 @@ def test_similar_documents_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_common_passages_are_known_in_large_tables(spark):
+    shared = F.when(F.col("id") < similar_documents.TILE, F.lit("a passage that many share ")).otherwise(F.lit(""))
+    docs = spark.range(40_000).select(F.concat(shared, F.col("id").cast("string")).alias("text"))
+    common = similar_documents.common_ngrams(docs, "text", 3, sample=40)
+    assert set(similar_documents.ngram_sets(["a passage that many share"], 3)[0]) <= set(common)
+
+
 def test_tiles_of_two_blocks_compare_across_only():
     a, b = np.arange(100, dtype=np.uint64), np.arange(1, 101, dtype=np.uint64)
     assert similar_documents.links_in_tile([1, 2, 3], [0, 0, 1], [a, a, b], 90) == [(1, 3), (2, 3)]
