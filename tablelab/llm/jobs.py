@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm import (
-    benchmark_leaks, nearest_vectors, page_text, personal_data, pieces, repeated_lines, sharding, similar_documents, token_files, toxicity,
+    benchmark_leaks, nearest_vectors, page_text, personal_data, pieces, ranked_search, repeated_lines, sharding, similar_documents,
+    target_sampling, token_files, toxicity,
 )
 from tablelab.sources.tables import read_table, run_folder
 
@@ -131,3 +132,13 @@ def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.interleaved_shards(docs, 16).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a tenth of the documents with 20 words or more, those whose words resemble the benchmark's more likely."""
+    return target_sampling.resemble_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
