@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm import (
     benchmark_leaks, nearest_vectors, page_text, personal_data, pieces, ranked_search, repeated_lines, sharding, similar_documents,
-    target_sampling, token_files, toxicity,
+    sketched_copies, target_sampling, token_files, toxicity,
 )
 from tablelab.sources.tables import read_table, run_folder
 
@@ -142,3 +142,8 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that rank highest for each benchmark item."""
     return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def copies_by_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word runs, and which document of each group is kept."""
+    return sketched_copies.sketched_copies(read_table(spark, folder, "documents"), n=3, percent=85)
