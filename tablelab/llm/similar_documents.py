@@ -15,7 +15,7 @@ No pair that reaches the threshold is lost, and no group is ever listed as pairs
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tablelab.llm.arrow_rows import map_column
 from tablelab.llm.components import components
+from tablelab.llm.group_links import links_in_groups
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 #: Documents of one group that are compared in one task with as many others.
@@ -103,25 +104,31 @@ def part_hashes(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-SKETCH = T.StructType([
-    T.StructField("n_ngrams", T.LongType()), T.StructField("equal", T.BinaryType()), T.StructField("parts", T.ArrayType(T.LongType()))
-])
+DIGEST = T.StructType([T.StructField("n_ngrams", T.LongType()), T.StructField("equal", T.BinaryType())])
 
 
-def _sketch(sent: Broadcast, n: int, percent: int) -> Callable[[list], dict]:
-    common = sent.value
+def _digest(ngrams: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
 
-    def compute(texts: list) -> dict:
-        sets = ngram_sets(texts, n)
-        parts = [part_hashes(s, common, percent) for s in sets]
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return {
-            "n_ngrams": [len(s) for s in sets],
-            "equal": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "parts": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *parts]))),
-        }
 
-    return compute
+def _digests(texts: list, n: int) -> dict:
+    sets = ngram_sets(texts, n)
+    return {"n_ngrams": [len(s) for s in sets], "equal": [_digest(s) for s in sets]}
+
+
+def _parts(batches: Iterator[pa.RecordBatch], sent: Broadcast, n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``part`` for each part hash; of documents with equal sets, only the first in a task is hashed."""
+    common, seen = sent.value, set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            some = batch.slice(at, 512)
+            keys, parts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for key, ngrams in zip(some.column(0).to_pylist(), ngram_sets(some.column(1).to_pylist(), n), strict=True):
+                if len(ngrams) and (equal := _digest(ngrams)) not in seen:
+                    seen.add(equal)
+                    parts.append(part_hashes(ngrams, common, percent))
+                    keys.append(np.full(len(parts[-1]), key))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(parts))], names=["doc_id", "part"])
 
 
 def common_ngrams(docs: DataFrame, text: str, n: int, sample: int = 4000, least: int = 12) -> np.ndarray:
@@ -144,10 +151,11 @@ def common_ngrams(docs: DataFrame, text: str, n: int, sample: int = 4000, least:
     return np.sort(np.array([row["ngram"] for row in counts.collect()], np.int64).view(np.uint64))
 
 
-def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent: int) -> list[tuple]:
+def links_in_tile(keys: Sequence, sides: list[int], sets: list[np.ndarray], percent: int, labels: list[int] | None = None) -> list[tuple]:
     """Links that tie together all documents of a tile that are alike, directly or through others.
 
     With documents of two ``sides``, only pairs of one from each are compared.
+    Documents of one label are known to be linked.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
@@ -158,7 +166,7 @@ def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent:
     for row, i in enumerate(order):  # a bit is set if an odd number of n-grams falls on it
         fallen = np.bincount((_mix(sets[i], _B) % np.uint64(width)).astype(np.int64), minlength=width)
         bits[row] = np.packbits((fallen % 2).astype(np.uint8)).view(np.uint64)
-    group = np.arange(len(order))
+    group = np.arange(len(order)) if labels is None else np.array(labels)[order]
     both, links = len(set(sides)) > 1, []
     for i in range(len(order)):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
@@ -178,29 +186,8 @@ def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent:
     return links
 
 
-def _compare(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Compares the rows of each tile; they follow one another."""
-    tile: tuple | None = None
-    keys, sides, sets = [], [], []
-
-    def links() -> pa.RecordBatch:
-        found = links_in_tile(keys, sides, sets, percent)
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            part = batch.slice(at, 512).to_pydict()
-            new = ngram_sets(part["text"], n)
-            for group, x, y, side, key, ngrams in zip(*(part[c] for c in ("group", "x", "y", "side", "key")), new, strict=True):
-                if (group, x, y) != tile:
-                    if keys:
-                        yield links()
-                    tile, keys, sides, sets = (group, x, y), [], [], []
-                keys.append(key)
-                sides.append(side)
-                sets.append(ngrams)
-    if keys:
-        yield links()
+def _link(texts: list[str], labels: list[int], sides: list[int], n: int, percent: int) -> list[tuple]:
+    return links_in_tile(range(len(texts)), sides, ngram_sets(texts, n), percent, labels)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3, percent: int = 90) -> DataFrame:
@@ -215,29 +202,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = own.sparkSession.sparkContext.broadcast(common_ngrams(own, "text", n))
-    sketches = map_column(own, "text", ["doc_id"], partial(_sketch, common, n, percent), SKETCH).checkpoint()
-
-    classes = sketches.where("equal is not null and doc_id is not null").groupBy("equal").agg(
-        F.min("doc_id").alias("head"), F.first("parts").alias("parts")
-    )
-    parts = classes.select("head", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("head").alias("first"), F.max("head").alias("last")).where("first != last")
-    tied = parts.join(shared.select("part", "first"), "part").where("head != first").select("head", "first")
-    groups = components(tied, "head", "first")
+    digests = map_column(own, "text", ["doc_id"], lambda: partial(_digests, n=n), DIGEST).checkpoint()
+    classes = digests.where("equal is not null and doc_id is not null").groupBy("equal").agg(F.min("doc_id").alias("head"))
+
+    # Both uses of the hashes read the same shuffled rows.
+    parts = own.where("doc_id is not null").mapInArrow(lambda batches: _parts(batches, common, n, percent), "doc_id long, part long")
+    parts = parts.repartition("part")
+    shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    tied = parts.join(shared.select("part", "first"), "part").where("doc_id != first").select("doc_id", "first").distinct().checkpoint()
+    copies = digests.join(classes, "equal").where("doc_id != head").select("doc_id", "head")
+    tied = tied.join(copies, "doc_id", "left").select(F.coalesce("head", "doc_id").alias("a"), F.col("first").alias("doc_id"))
+    tied = tied.join(copies, "doc_id", "left").select("a", F.coalesce("head", "doc_id").alias("b"))
+    groups = components(tied)
     groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct()).checkpoint()
-
-    tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
-    dealt = groups.join(tiles, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.select("component", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = own.join(dealt, own["doc_id"] == dealt["node"]).select(
-        F.col("component").alias("group"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"), F.col("node").alias("key"), "text",
-    )
-    rows = rows.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
-    links = rows.mapInArrow(lambda batches: _compare(batches, n, percent), "a long, b long")
+    links = links_in_groups(own, groups, partial(_link, n=n, percent=percent), TILE)
 
     linked = components(links)
     heads = classes.select("equal", "head").join(linked, F.col("head") == F.col("node"), "left")
     heads = heads.select("equal", F.coalesce("component", "head").alias("component"))
-    found = sketches.select("doc_id", "n_ngrams", "equal").join(heads, "equal", "left")
+    found = digests.select("doc_id", "n_ngrams", "equal").join(heads, "equal", "left")
     return found.select("doc_id", "n_ngrams", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
