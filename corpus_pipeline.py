@@ -9,6 +9,7 @@ the folder with the other tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,21 +35,43 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
+def _placed(docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with a ``number`` for each row: that of its file, then its place in the file."""
+    place = docs.metadataColumn("_metadata")
+    path = unused_name(docs, "file_path")
+    placed = docs.select("*", place["file_path"].alias(path), place["row_index"].alias(number))
+    files = sorted(row[0] for row in placed.select(path).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), f"file_number long, {path} string")
+    joined = placed.join(F.broadcast(numbers), path)
+    return joined.select(*[placed[c] for c in docs.columns], (F.shiftleft("file_number", 40) + placed[number]).alias(number))
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with a lasting ``number`` for each row. Rows that are not read from files are written first."""
+    try:
+        return _placed(docs, number)
+    except AnalysisException:
+        path = run_folder(spark, "numbered")
+        docs.write.parquet(path)
+        return _placed(spark.read.schema(docs.schema).parquet(path), number)
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies, the one with the least id, and all other rows.
 
     Near copies share four fifths of their five-word runs. Rows are told apart by
-    a number of their own, as ids may repeat or be missing; the numbered rows are
-    written first, so that each keeps its number.
+    their place in the files, as ids may repeat or be missing; a row with an id is
+    kept rather than one without. Null and empty texts are no copies. An empty table stays empty.
     """
-    number, path = unused_name(docs, "row_number"), run_folder(spark, "numbered")
-    numbered = docs.withColumn(number, F.monotonically_increasing_id())
-    numbered.write.parquet(path)
-    numbered = spark.read.schema(numbered.schema).parquet(path)
+    number = unused_name(docs, "row_number")
+    numbered = _numbered(spark, docs, number)
     found = similar_documents.similar_documents(numbered, number, n=5, percent=80).select(F.col("doc_id").alias("row"), "component_id")
+    copied = found.where("row != component_id").select("component_id").distinct()
     ids = numbered.select(F.col(number).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", number).alias("place"))
-    kept = found.join(ids, "row").groupBy("component_id").agg(F.min("place")[number].alias(number))
-    return numbered.join(kept.select(number), number, "left_semi").drop(number)
+    groups = found.join(copied, "component_id").join(ids, "row").select("component_id", "row", "place").checkpoint()
+    kept = groups.groupBy("component_id").agg(F.min("place")[number].alias("kept"))
+    dropped = groups.join(kept, "component_id").where("row != kept").select(F.col("row").alias(number))
+    return numbered.join(dropped, number, "left_anti").select(*[numbered[c] for c in docs.columns])
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
