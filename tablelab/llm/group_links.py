@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import components
+from tablelab.operators.joins import join_lookup
 
 #: Takes texts, the label of what each is known to be linked with, and its side; returns positions of linked pairs.
 Linker = Callable[[list[str], list[int], list[int]], list[tuple[int, int]]]
@@ -39,7 +40,7 @@ def _compared(texts: DataFrame, rows: DataFrame, link: Linker) -> DataFrame:
     return tiles.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int = 2000, pivots: int = 20) -> DataFrame:
+def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int = 4000, pivots: int = 20) -> DataFrame:
     """Links ``a``, ``b`` that tie together all documents of a group that are linked, directly or through others.
 
     ``texts`` holds ``doc_id`` and ``text``, ``groups`` a ``node`` (such an id)
@@ -51,7 +52,7 @@ def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int
     look at each, and no pair is left out.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").select(
+    dealt = join_lookup(groups, sizes, ["component"]).select(
         F.col("component").alias("group"), "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")
     )
     large = dealt.where("blocks > 1")
@@ -68,7 +69,7 @@ def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int
     parts = large.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(
         F.max_by("label", F.struct("n", "label")).alias("main"), F.ceil((F.sum("n") - F.max("n")) / tile).cast("int").alias("shares")
     )
-    large = large.join(parts.where("shares > 0"), "group")
+    large = join_lookup(large, parts.where("shares > 0"), ["group"])
     every = large.select("group", F.col("own").alias("x"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("y"), F.lit(0).alias("side"), "node", "label")
     apart = large.where("label != main").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x"),
