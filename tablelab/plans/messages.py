@@ -8,15 +8,18 @@ steps that follow (tokenising, per-message term counts) reuse that layout.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.dates import calendar_parts
-from tablelab.functions.keys import is_train
+from tablelab.functions.keys import is_train, split_bucket
 from tablelab.functions.labels import char_count, known_label, normalized_label, spam_indicator
 from tablelab.operators import text as tx
 from tablelab.operators.cleaning import dedupe
@@ -164,29 +167,40 @@ def labelled_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("msg_id", "received_at", "text", spam_indicator("label").alias("label"))
 
 
-def spam_pipeline(buckets: int = 1 << 14) -> Pipeline:
-    """Text length plus TF-IDF of stop-word-filtered words into a logistic model.
+#: More words than any vocabulary holds, so that none is left out.
+ALL_WORDS = (1 << 31) - 1
 
-    Words are hashed into ``buckets``, so no word is left out however many
-    there are and the model keeps its width.
 
-    Every stage is a JVM transformer or estimator, so the fitted pipeline
-    scores batches and streams alike, and it can be saved and reloaded.
+def spam_features() -> Pipeline:
+    """Text length plus TF-IDF of stop-word-filtered words, as ``features``.
+
+    The vocabulary holds every word of the messages it is fitted on, each with a
+    column of its own; words met later for the first time count towards the
+    length only. It is kept on Spark's driver, as are the model's weights, one
+    for each word.
     """
     return Pipeline(
         stages=[
             SQLTransformer(statement="SELECT *, CAST(char_length(text) AS DOUBLE) AS length FROM __THIS__"),
             Tokenizer(inputCol="text", outputCol="tokens"),
             StopWordsRemover(inputCol="tokens", outputCol="filtered"),
-            HashingTF(inputCol="filtered", outputCol="tf", numFeatures=buckets),
+            CountVectorizer(inputCol="filtered", outputCol="tf", vocabSize=ALL_WORDS, minDF=1.0),
             IDF(inputCol="tf", outputCol="tf_idf"),
             VectorAssembler(inputCols=["tf_idf", "length"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100, tol=1e-6),
         ]
     )
 
 
-def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+def spam_pipeline(penalty: float = 0.0) -> Pipeline:
+    """The spam features into a logistic model.
+
+    Every stage is a JVM transformer or estimator, so the fitted pipeline
+    scores batches and streams alike, and it can be saved and reloaded.
+    """
+    return Pipeline(stages=[spam_features(), LogisticRegression(regParam=penalty, maxIter=100, tol=1e-6)])
+
+
+def train_spam_model(spark: SparkSession, base_dir: str, penalty: float = 0.0) -> PipelineModel:
     """Fit the spam pipeline on the training part of the labelled messages.
 
     The vocabulary and IDF weights are learned from training messages only.
@@ -195,7 +209,7 @@ def train_spam_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     try:
         # The vocabulary, IDF and model fits each pass over the training rows;
         # persisting them avoids repeating the scan and de-duplication.
-        return spam_pipeline().fit(train)
+        return spam_pipeline(penalty).fit(train)
     finally:
         train.unpersist()
 
@@ -215,6 +229,15 @@ def saved_spam_model(spark: SparkSession, base_dir: str, model_dir: str) -> Pipe
     return PipelineModel.load(model_dir)
 
 
+def held_out_predictions(spark: SparkSession, base_dir: str, model: PipelineModel, report_dir: str) -> DataFrame:
+    """The model's predictions for the test messages; they and the right/wrong counts are written to ``report_dir``."""
+    test = labelled_messages(spark, base_dir).where(~is_train("msg_id"))
+    model.transform(test).select("msg_id", "label", "prediction").write.parquet(f"{report_dir}/test_predictions")
+    scored = spark.read.parquet(f"{report_dir}/test_predictions")
+    correct_counts(scored).write.parquet(f"{report_dir}/test_correct_counts")
+    return scored
+
+
 def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
     """Train the spam model, then report per-class accuracy on held-out messages.
 
@@ -223,12 +246,7 @@ def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None =
     report; the per-class table is computed from the written predictions.
     """
     model = train_spam_model(spark, base_dir)
-    test = labelled_messages(spark, base_dir).where(~is_train("msg_id"))
-    scored = model.transform(test).select("msg_id", "label", "prediction")
-    out = report_dir or run_folder(spark, "spam_detection")
-    scored.write.parquet(f"{out}/test_predictions")
-    scored = spark.read.parquet(f"{out}/test_predictions")
-    correct_counts(scored).write.parquet(f"{out}/test_correct_counts")
+    scored = held_out_predictions(spark, base_dir, model, report_dir or run_folder(spark, "spam_detection"))
     hit = F.when(F.col("label") == F.col("prediction"), F.lit(1)).otherwise(F.lit(0))
     per = scored.groupBy(F.when(F.col("label") == 1.0, "spam").otherwise("ham").alias("label")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum(hit).cast("long").alias("n_correct")
@@ -236,6 +254,47 @@ def spam_detection(spark: SparkSession, base_dir: str, report_dir: str | None =
     return per.withColumn("pct_correct", F.lit(100.0) * F.col("n_correct") / F.col("n_messages"))
 
 
+def spam_penalty_selection(
+    spark: SparkSession, base_dir: str, penalties: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0), folds: int = 5,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Mean log loss of the spam model for each penalty, cross-validated over the training messages.
+
+    Each fold is left out once, and vocabulary, term weights and model are fitted
+    on the others; the folds run side by side. The ``chosen`` penalty has the
+    lowest loss (the larger one if two are equal). The model is then fitted with it
+    on all training messages, and its predictions for the test messages are
+    written as a report.
+    """
+    fold = (split_bucket("msg_id", 43) % folds).alias("fold")
+    train = labelled_messages(spark, base_dir).where(is_train("msg_id")).select("text", "label", fold).persist()
+    model = LogisticRegression(maxIter=200, tol=1e-8)
+    grid = [{model.regParam: penalty} for penalty in penalties]
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+
+    def losses(left_out: int) -> list[float]:
+        others = train.where(F.col("fold") != left_out)
+        features = spam_features().fit(others)
+        examples = features.transform(others).select("features", "label").persist()
+        try:
+            scored = features.transform(train.where(F.col("fold") == left_out)).select("features", "label")
+            return [log_loss.evaluate(fitted.transform(scored)) for fitted in model.fit(examples, grid)]
+        finally:
+            examples.unpersist()
+
+    try:
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            by_fold = list(pool.map(losses, range(folds)))
+    finally:
+        train.unpersist()
+    means = [sum(of_penalty) / folds for of_penalty in zip(*by_fold, strict=True)]
+    chosen = min(zip(means, penalties, strict=True), key=lambda pair: (pair[0], -pair[1]))[1]
+    out = report_dir or run_folder(spark, "spam_penalty_selection")
+    held_out_predictions(spark, base_dir, train_spam_model(spark, base_dir, chosen), out)
+    rows = [(penalty, mean, penalty == chosen) for penalty, mean in zip(penalties, means, strict=True)]
+    return spark.createDataFrame(rows, "penalty double, mean_log_loss double, chosen boolean")
+
+
 def spam_telling_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every term, how strongly its presence in a message points to spam (above 0) or to ham."""
     df = tx.remove_stop_words(tx.tokenize(labelled_messages(spark, base_dir), "text"), "tokens")

@@ -298,3 +298,37 @@ def test_churn_scoring_writes_reports_and_scores(spark, mid_dir):
         subset=accounts.CHURN_FEATURES).collect()}
     assert {r.account_id for r in scored} == new_ids
     assert all(r.prediction == (1.0 if r.probability > 0.5 else 0.0) for r in scored)
+
+
+def _write_messages(spark, folder, texts):
+    """Messages made up for the test: spam asks to "win", ham does not."""
+    rows = [(i, None, "555", label, text) for i, (label, text) in enumerate(texts)]
+    columns = "msg_id long, received_at timestamp, sender string, label string, text string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/messages.parquet")
+
+
+def test_words_met_in_test_messages_only_change_no_prediction(spark, tmp_path):
+    base = [("spam", f"win cash {'now' if i % 3 else 'today'}") if i % 4 == 0 else ("ham", f"see you {'at home' if i % 3 else 'later'}") for i in range(120)]
+    _write_messages(spark, tmp_path, base)
+    model = messages.train_spam_model(spark, str(tmp_path))
+    words = model.stages[0].stages[3].vocabulary
+    assert len(words) == len(set(words)) and set(words) == {"win", "cash", "today", "see", "home", "later"}
+    odd = spark.createDataFrame([("see you zebra",), ("see you quilt",)], "text string")
+    first, second = (row.probability for row in model.transform(odd).select("probability").collect())
+    assert first == second
+
+
+def test_penalty_selection_uses_training_messages_only(spark, tmp_path):
+    base = [("spam" if i % 5 in (0, 1) else "ham", ("win " if i % 5 in (0, 2) else "see ") + f"word{i % 7}") for i in range(200)]
+    train = {r.id for r in spark.range(200).where(is_train("id")).collect()}
+    changed = [row if i in train else ("ham", "something else") for i, row in enumerate(base)]
+    results = []
+    for name, texts in (("a", base), ("b", changed)):
+        _write_messages(spark, tmp_path / name, texts)
+        report = str(tmp_path / f"report_{name}")
+        rows = messages.spam_penalty_selection(spark, str(tmp_path / name), report_dir=report).collect()
+        assert sum(r.chosen for r in rows) == 1 and min(rows, key=lambda r: r.mean_log_loss).chosen
+        assert spark.read.parquet(f"{report}/test_predictions").count() == 200 - len(train)
+        results.append([(r.penalty, pytest.approx(r.mean_log_loss, abs=1e-9), r.chosen) for r in rows])
+    assert [(p, c) for p, _, c in results[0]] == [(p, c) for p, _, c in results[1]]
+    assert [m.expected for _, m, _ in results[0]] == [m for _, m, _ in results[1]]
