@@ -156,6 +156,25 @@ def company_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and active sales persons per company and month, with subtotals and a grand total.
+
+    ``level`` names the columns that a row is grouped by; it tells a subtotal from
+    bookings without a company. Bookings are summed per person first, so the four
+    levels are made from few rows, however many a company has. Someone who sold in
+    several groups counts once in their subtotal.
+    """
+    df = distinct_bookings(spark, base_dir).withColumn("month", F.trunc("booked_on", "month"))
+    persons = df.groupBy("company", "month", "person").agg(F.sum("sales").alias("sales"))
+    levels = F.element_at(F.array(*map(F.lit, ["company_month", "company", "month", "all"])), F.col("grouping") + 1)
+    totals = persons.cube("company", "month").agg(
+        F.grouping_id().cast("int").alias("grouping"),
+        round_half_up(F.coalesce(F.sum("sales"), F.lit(0.0))).alias("total"),
+        F.count_distinct("person").alias("n_persons"),
+    )
+    return totals.select(levels.alias("level"), "company", "month", "total", "n_persons")
+
+
 # Expected results as DuckDB SQL over the raw tables, registered as views by name.
 _DISTINCT = "(SELECT DISTINCT booking_id, company, person, sales, booked_on FROM bookings)"
 
@@ -235,3 +254,9 @@ SELECT company, month, n AS n_bookings, round(total, 2) AS total,
        round(sum(total) OVER (PARTITION BY company, year(month) ORDER BY month), 2) AS year_to_date
 FROM f
 """
+SALES_ROLLUP_SQL = f"""
+SELECT ['company_month', 'company', 'month', 'all'][grouping(company, month) + 1] AS level, company, month,
+       round(coalesce(sum(sales), 0), 2) AS total, count(DISTINCT person) AS n_persons
+FROM (SELECT *, CAST(date_trunc('month', booked_on) AS DATE) AS month FROM {_DISTINCT} b) m
+GROUP BY CUBE (company, month)
+"""

@@ -53,6 +53,24 @@ def rounded_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return round_prices(distinct_prices(spark, base_dir)).select(*ALL_COLUMNS)
 
 
+def calendar_closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last known close of every ticker on every calendar day, and the trading day it is from.
+
+    A ticker's days run from its first close to its last trading day. Each close
+    is repeated up to the day before the next one, so the days that markets are
+    shut need no calendar and no join.
+    """
+    later = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
+    priced = F.when(F.col("close").isNotNull(), F.col("trade_date"))
+    until = F.coalesce(
+        F.date_sub(F.min(priced).over(later.rowsBetween(Window.unboundedPreceding, -1)), 1),
+        F.max("trade_date").over(later.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    closes = distinct_prices(spark, base_dir, ["ticker", "trade_date", "close"]).withColumn("until", until)
+    days = F.explode(F.sequence("trade_date", "until")).alias("day")
+    return closes.where("close is not null").select("ticker", days, "close", F.col("trade_date").alias("as_of"))
+
+
 def yearly_average_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean close per ticker and year, as two-decimal text."""
     df = distinct_prices(spark, base_dir)
@@ -256,3 +274,11 @@ SELECT ticker, count(*) AS n_days, arg_max(p, trade_date) / arg_min(p, trade_dat
        first(trade_date ORDER BY fall DESC, trade_date) AS trough_date
 FROM w GROUP BY ticker
 """
+CALENDAR_CLOSES_SQL = """
+WITH d AS (SELECT DISTINCT ticker, trade_date, close FROM daily_prices),
+s AS (SELECT ticker, min(trade_date) FILTER (close IS NOT NULL) AS first_day, max(trade_date) AS last_day FROM d GROUP BY ticker),
+days AS (SELECT ticker, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM s WHERE first_day IS NOT NULL)
+SELECT days.ticker, day, close, trade_date AS as_of
+FROM days ASOF JOIN (SELECT * FROM d WHERE close IS NOT NULL) p ON days.ticker = p.ticker AND day >= trade_date
+"""

@@ -10,6 +10,7 @@ from tests.sql_check import assert_same, duck
 
 PARITY = [
     (B.company_monthly_sales, B.COMPANY_MONTHLY_SALES_SQL),
+    (B.sales_rollup, B.SALES_ROLLUP_SQL),
     (B.company_sales_summary, B.COMPANY_SALES_SUMMARY_SQL),
     (B.sales_overall, B.SALES_OVERALL_SQL),
     (B.bookings_drop_any, B.BOOKINGS_DROP_ANY_SQL),

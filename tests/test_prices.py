@@ -12,6 +12,7 @@ from tests.sql_check import assert_same, duck
 PARITY = [
     (P.daily_price_moves, P.DAILY_PRICE_MOVES_SQL),
     (P.ticker_risk, P.TICKER_RISK_SQL),
+    (P.calendar_closes, P.CALENDAR_CLOSES_SQL),
     (P.rounded_prices, P.ROUNDED_PRICES_SQL),
     (P.yearly_average_close, P.YEARLY_AVERAGE_CLOSE_SQL),
     (P.yearly_peak_high, P.YEARLY_PEAK_HIGH_SQL),
