@@ -47,6 +47,7 @@ BARE = ("", "")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.IGNORECASE)
+_TAG_START = re.compile(r"<[/a-zA-Z]")
 _LABEL = re.compile(r'\s*data-main="([01])"')
 
 
@@ -65,6 +66,9 @@ class Page:
 def read_page(html: str) -> Page:
     """The blocks and texts of a page; unclosed, misplaced and cut-off tags are read as browsers do, roughly."""
     page, open_, links, at = Page(), [], 0, 0
+    # A tag that never ends takes in the rest of the page.
+    if endless := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: endless.start()]
 
     def add_block(tag: tuple[str, str]) -> int:
         page.parents.append(open_[-1][1] if open_ else -1)
@@ -110,8 +114,7 @@ def read_page(html: str) -> Page:
         if name in ("html", "body"):
             continue
         open_.append((name, add_block((name, attributes))))
-    rest = html[at:]
-    add(rest[: rest.rfind("<")] if re.search(r"<[/a-zA-Z!][^>]*\Z", rest) else rest)
+    add(html[at:])
     return page
 
 

@@ -1,8 +1,8 @@
 """Dropping lines that many documents repeat: menus, licence notes, footers.
 
 Lines are compared by a key: white space at both ends removed and A-Z in lower
-case. Only hashes of keys are shuffled; each document then drops its own lines,
-so no document is taken apart and put together again from rows.
+case. Lines are exploded as hashes of their keys with their position, so no text is
+shuffled; each document is then put together again from the positions that stay.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(ascii_lower(text), "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)))
 
 
-def key_hash(key: Column) -> Column:
-    """96 bits, so that different lines practically never meet."""
-    return F.struct(F.xxhash64(key).alias("a"), F.hash(key).alias("b"))
+def line_hashes(text: Column) -> Column:
+    """64-bit hashes of the line keys. Of a million million different lines, a ten-millionth of
+    them frequent, fewer than one is expected to be taken for a frequent one."""
+    return F.transform(line_keys(text), lambda key: F.xxhash64(key))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
@@ -43,7 +44,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_
     costs no more than any other.
     """
     long_enough = F.filter(line_keys(F.col(text)), lambda key: F.char_length(key) >= min_chars)
-    lines = docs.select(F.explode(F.array_distinct(F.transform(long_enough, key_hash))).alias("line"))
+    hashes = F.transform(long_enough, lambda key: F.xxhash64(key))
+    lines = docs.select(F.explode(F.array_distinct(hashes)).alias("line"))
     return lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") >= min_docs)
 
 
@@ -61,17 +63,20 @@ def drop_repeated_lines(
     key_, text_ = F.col(f"row.`{key}`"), F.coalesce(F.col(f"row.`{text}`"), F.lit(""))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     frequent = repeated_lines(docs, text, min_docs, min_chars).select("line")
-    hashes = F.array_distinct(F.transform(line_keys(text_), key_hash))
-    found = join_lookup(rows.select(key_.alias("key"), F.explode(hashes).alias("line")), frequent, ["line"])
-    found = found.groupBy("key").agg(F.collect_set("line").alias("drop"))
+    # Rows that share a key are told apart by their text. It is hashed before the lines are exploded, so once.
+    placed = rows.select(key_.alias("key"), F.xxhash64(text_).alias("own"), line_hashes(text_).alias("lines"))
+    placed = placed.select("key", "own", F.posexplode("lines").alias("at", "line"))
+    found = join_lookup(placed, frequent, ["line"]).groupBy("key", "own").agg(F.collect_set("at").alias("drop"))
+    joined = rows.join(found, key_.eqNullSafe(found["key"]) & (F.xxhash64(text_) == found["own"]), "left")
+
+    def remaining(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop"))
+        return F.transform(places, lambda at: F.get(lines, at))
 
     lines = F.split(text_, "\n", -1)
-    hashed = F.zip_with(
-        lines, F.transform(line_keys(text_), key_hash), lambda line, line_hash: F.struct(line.alias("line"), line_hash.alias("hash"))
-    )
-    kept = F.transform(F.filter(hashed, lambda x: ~F.array_contains(F.col("drop"), x["hash"])), lambda x: x["line"])
-    joined = rows.join(found, key_.eqNullSafe(found["key"]), "left")
-    joined = joined.select("row", "drop", F.size(lines).alias("n_lines"), F.when(F.col("drop").isNotNull(), kept).alias("kept"))
+    # The outer array splits a text once for all of its lines.
+    kept = F.transform(F.array(lines), remaining)[0]
+    joined = joined.select("row", F.size(lines).alias("n_lines"), F.when(F.col("drop").isNotNull(), kept).alias("kept"))
     new_text = F.when(F.col("kept").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join("kept", "\n"))
     return joined.select(
         F.struct(*[(new_text if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]).alias("row"),
