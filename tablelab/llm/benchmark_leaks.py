@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import lru_cache, partial
 from math import ceil
 
 from pyspark import Broadcast
@@ -34,7 +34,7 @@ def words_of(text: str | None) -> list[bytes]:
 class PatternSearch:
     """Finds every occurrence of many word patterns of one length."""
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set], length: int):
+    def __init__(self, patterns: dict[tuple[bytes, ...], frozenset], length: int):
         self.length, self.block = length, min(2, length)
         self.buckets: dict = defaultdict(list)
         self.shifts: dict = {}
@@ -42,9 +42,9 @@ class PatternSearch:
             for end in range(self.block, length + 1):
                 block = pattern[end - self.block : end]
                 self.shifts[block] = min(self.shifts.get(block, length), length - end)
-            self.buckets[pattern[length - self.block :]].append((list(pattern), items))
+            self.buckets[pattern[length - self.block :]].append((pattern, items))
 
-    def occurrences(self, words: list[bytes]) -> Iterable[tuple[int, set]]:
+    def occurrences(self, words: list[bytes]) -> Iterable[tuple[int, frozenset]]:
         """(position of the first word, items that hold the pattern) of each occurrence."""
         length, block, shifts = self.length, self.block, self.shifts
         furthest, end, n = length - block + 1, length, len(words)
@@ -55,20 +55,23 @@ class PatternSearch:
                 end += shift
                 continue
             for pattern, items in self.buckets[last]:
-                if words[end - length : end] == pattern:
+                if tuple(words[end - length : end]) == pattern:
                     yield end - length, items
             end += 1
 
 
 def item_patterns(items: Iterable[tuple[object, str | None]], window: int) -> list[PatternSearch]:
     """One search for each pattern length: ``window`` words, or all words of an item that has fewer."""
-    by_length: dict = defaultdict(lambda: defaultdict(set))
+    by_length: dict = defaultdict(dict)
     for item, text in items:
+        alone = frozenset([item])
         words = tuple(words_of(text))
         length = min(window, len(words))
         for at in range(len(words) - length + 1 if words else 0):
-            by_length[length][words[at : at + length]].add(item)
-    return [PatternSearch(dict(patterns), length) for length, patterns in by_length.items()]
+            pattern = words[at : at + length]
+            holders = by_length[length].get(pattern, alone)
+            by_length[length][pattern] = holders if item in holders else holders | alone
+    return [PatternSearch(patterns, length) for length, patterns in by_length.items()]
 
 
 HITS = T.StructType([
@@ -77,8 +80,12 @@ HITS = T.StructType([
 ])
 
 
+#: A worker keeps its search for the next task.
+_searches = lru_cache(maxsize=1)(item_patterns)
+
+
 def _search(sent: Broadcast, window: int) -> Callable[[list], dict]:
-    searches = item_patterns(sent.value, window)
+    searches = _searches(sent.value, window)
 
     def compute(texts: list) -> dict:
         found: dict = {"n_words": [], "hits": [], "items": []}
@@ -90,7 +97,7 @@ def _search(sent: Broadcast, window: int) -> Callable[[list], dict]:
                     items |= holders
             found["n_words"].append(len(words))
             found["hits"].append([x for span in joined(spans) for x in span])
-            found["items"].append(sorted(items))
+            found["items"].append(sorted(items - {None}))
         return found
 
     return compute
@@ -120,7 +127,7 @@ def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", item: str = "item_id",
-    item_text: str = "text", window: int = 10, block_bytes: int = 32_000_000,
+    item_text: str = "text", window: int = 10, block_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Each row of ``docs``: the columns ``keep``, ``n_words``, ``hits`` and ``items``.
 
@@ -128,7 +135,9 @@ def find_benchmark_text(
     exclusive), start, end and so on; ``items`` the sorted ids, as strings, of
     the benchmark items found. An item with fewer words than ``window`` is found
     as a whole; one without words never is. Null or empty documents have no
-    words and no hits; rows and items that repeat are treated alike.
+    words and no hits; rows and items that repeat are treated alike. The text of an
+    item without an id is found like any other, but ``items`` cannot name it. No
+    documents give no rows, and no items no hits.
 
     The items are sent to the tasks in blocks of about ``block_bytes`` of text,
     with one pass over the documents for each block, so a benchmark of any size
@@ -139,7 +148,7 @@ def find_benchmark_text(
     blocks = len(parts)
     found = docs.select(*keep, F.col(text).alias("text_"))
     for block, part in enumerate(parts):
-        sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
+        sent = docs.sparkSession.sparkContext.broadcast(tuple(tuple(row) for row in part.collect()))
         start = partial(_search, sent, window)
         if block == 0:
             found = map_column(found, "text_", keep if blocks == 1 else [*keep, "text_"], start, HITS)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -307,3 +308,34 @@ def test_digest_of_kept_lines(spark, small_dir):
     rows = jobs.documents_without_repeated_lines(spark, small_dir).where("n_dropped = 0").collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     assert rows and all(r.kept_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
+def test_benchmark_text_without_an_id_is_found(spark):
+    words = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"a {words} b"), (2, "clean"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, words), ("x", words)], "item_id string, text string")
+    found = {r.doc_id: (r.hits, r["items"]) for r in benchmark_leaks.find_benchmark_text(docs, items, ["doc_id"]).collect()}
+    assert found == {1: ([1, 13], ["x"]), 2: ([], []), 3: ([], [])}
+    none = benchmark_leaks.find_benchmark_text(docs, items.limit(0), ["doc_id"]).collect()
+    assert len(none) == 3 and not any(r.hits for r in none)
+    assert benchmark_leaks.find_benchmark_text(docs.limit(0), items, ["doc_id"]).count() == 0
+
+
+def test_rows_that_share_an_id_lose_their_own_repeated_lines(spark):
+    rows = [(i, f"own {i}\nMenu ") for i in range(9)] + [(7, "menu\nfirst\n menu\nlast"), (None, "x\nMENU"), (None, "menu\ny"), (None, None)]
+    docs = spark.createDataFrame([*rows, rows[9]], "doc_id long, text string")
+    got = sorted((str(r.row.doc_id), str(r.row.text), r.n_lines, r.n_dropped) for r in repeated_lines.drop_repeated_lines(docs).collect())
+    want = [(str(i), f"own {i}", 2, 1) for i in range(9)] + 2 * [("7", "first\nlast", 4, 2)]
+    assert got == sorted([*want, ("None", "x", 2, 1), ("None", "y", 2, 1), ("None", "None", 1, 0)])
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """Work that grew with the square would take far longer here."""
+    start = time.monotonic()
+    lines = "\n".join(f"line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(i, lines if i < 2 else "line 5\nline 7") for i in range(12)], "doc_id long, text string")
+    got = {r.row.doc_id: r.n_dropped for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert got == dict.fromkeys(range(12), 2)
+    page = page_text.read_page("<p>text</p>" + "<a " * 300_000)
+    assert [t for _, t in page.texts if t.strip()] == ["text"]
+    assert time.monotonic() - start < 30
