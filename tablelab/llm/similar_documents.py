@@ -15,7 +15,7 @@ No pair that reaches the threshold is lost, and no group is ever listed as pairs
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
@@ -103,25 +103,39 @@ def part_hashes(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-SKETCH = T.StructType([
-    T.StructField("n_ngrams", T.LongType()), T.StructField("equal", T.BinaryType()), T.StructField("parts", T.ArrayType(T.LongType()))
+DIGEST = T.StructType([
+    T.StructField("n_ngrams", T.LongType()), T.StructField("equal", T.BinaryType()), T.StructField("node", T.LongType())
 ])
 
 
-def _sketch(sent: Broadcast, n: int, percent: int) -> Callable[[list], dict]:
-    common = sent.value
+def _digest(ngrams: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
 
-    def compute(texts: list) -> dict:
-        sets = ngram_sets(texts, n)
-        parts = [part_hashes(s, common, percent) for s in sets]
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return {
-            "n_ngrams": [len(s) for s in sets],
-            "equal": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "parts": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *parts]))),
-        }
 
-    return compute
+def _node(digest: bytes | None) -> int | None:
+    """A short name for all documents with equal sets."""
+    return None if digest is None else int.from_bytes(digest[:8], "little", signed=True)
+
+
+def _digests(texts: list, n: int) -> dict:
+    sets = ngram_sets(texts, n)
+    equal = [_digest(s) for s in sets]
+    return {"n_ngrams": [len(s) for s in sets], "equal": equal, "node": [_node(e) for e in equal]}
+
+
+def _parts(batches: Iterator[pa.RecordBatch], sent: Broadcast, n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row (node, part) for each part hash of each different set that a task meets."""
+    common, seen = sent.value, set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            nodes, parts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for ngrams in ngram_sets(batch.column(0).slice(at, 512).to_pylist(), n):
+                node = _node(_digest(ngrams))
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    parts.append(part_hashes(ngrams, common, percent))
+                    nodes.append(np.full(len(parts[-1]), node))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (nodes, parts)], names=["node", "part"])
 
 
 def common_ngrams(docs: DataFrame, text: str, n: int, sample: int = 4000, least: int = 12) -> np.ndarray:
@@ -215,16 +229,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = own.sparkSession.sparkContext.broadcast(common_ngrams(own, "text", n))
-    sketches = map_column(own, "text", ["doc_id"], partial(_sketch, common, n, percent), SKETCH).checkpoint()
-
-    classes = sketches.where("equal is not null and doc_id is not null").groupBy("equal").agg(
-        F.min("doc_id").alias("head"), F.first("parts").alias("parts")
+    digests = map_column(own, "text", ["doc_id"], lambda: partial(_digests, n=n), DIGEST).checkpoint()
+    classes = digests.where("equal is not null and doc_id is not null").groupBy("equal").agg(
+        F.min("doc_id").alias("head"), F.first("node").alias("set")
     )
-    parts = classes.select("head", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("head").alias("first"), F.max("head").alias("last")).where("first != last")
-    tied = parts.join(shared.select("part", "first"), "part").where("head != first").select("head", "first")
-    groups = components(tied, "head", "first")
-    groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct()).checkpoint()
+    texts = own.where("doc_id is not null").select("text")
+    parts = texts.mapInArrow(lambda batches: _parts(batches, common, n, percent), "node long, part long")
+    parts = parts.repartition("part")  # both uses read the same shuffled rows
+    shared = parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    tied = parts.join(shared.select("part", "first"), "part").where("node != first").select("node", "first")
+    groups = components(tied, "node", "first")
+    groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct())
+    groups = groups.join(classes, F.col("node") == F.col("set")).select(F.col("head").alias("node"), "component").checkpoint()
 
     tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
     dealt = groups.join(tiles, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -239,5 +255,5 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     linked = components(links)
     heads = classes.select("equal", "head").join(linked, F.col("head") == F.col("node"), "left")
     heads = heads.select("equal", F.coalesce("component", "head").alias("component"))
-    found = sketches.select("doc_id", "n_ngrams", "equal").join(heads, "equal", "left")
+    found = digests.select("doc_id", "n_ngrams", "equal").join(heads, "equal", "left")
     return found.select("doc_id", "n_ngrams", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
