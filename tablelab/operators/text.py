@@ -5,9 +5,8 @@ transformers inside the JVM, row by row, with no shuffle. Corpus-level
 statistics (term frequencies, document frequencies, the vocabulary and
 TF-IDF weights) are grouped aggregations:
 
-- per-document term counts group by (document, term); when the input is
-  already hash-partitioned by document id (after de-duplication) this reuses
-  that partitioning and adds no shuffle;
+- per-document term counts are taken within each row, which holds a whole
+  document, and need neither a shuffle nor memory for more than one row;
 - per-term totals then combine map-side, so a very common term is summed
   before it is shuffled;
 - weights reach the documents by a join in which each term is dealt into
@@ -108,9 +107,21 @@ def hashed_tf_idf(
 
 
 def term_counts(df: DataFrame, id_col: str, tokens_col: str, term: str = "term") -> DataFrame:
-    """Occurrences of each term in each document: (id, term, tf)."""
-    exploded = df.select(id_col, F.explode(tokens_col).alias(term))
-    return exploded.groupBy(id_col, term).agg(F.count(F.lit(1)).alias("tf"))
+    """Occurrences of each term in each row's document: (id, term, tf).
+
+    A row holds a whole document, so its tokens are sorted and counted within the
+    row; nothing is grouped or held in memory across documents.
+    """
+    ordered = df.select(id_col, F.sort_array(tokens_col).alias("_tokens")).where(F.size("_tokens") > 0)
+    tokens = F.col("_tokens")
+    first = ordered.withColumn("_first", F.filter(
+        F.sequence(F.lit(0), F.size(tokens) - 1), lambda i: (i == 0) | ~F.get(tokens, i).eqNullSafe(F.get(tokens, i - 1))
+    ))
+    counted = F.transform("_first", lambda i, place: F.struct(
+        F.get(tokens, i).alias("term"),
+        (F.coalesce(F.get(F.col("_first"), place + 1), F.size(tokens)) - i).cast("long").alias("tf"),
+    ))
+    return first.select(id_col, F.explode(counted).alias("_t")).select(id_col, F.col("_t.term").alias(term), F.col("_t.tf").alias("tf"))
 
 
 def corpus_frequencies(per_doc: DataFrame, term: str = "term") -> DataFrame:

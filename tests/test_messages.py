@@ -132,6 +132,14 @@ def test_tf_idf_weights(spark):
     assert rows[(2, "spark")][1] == pytest.approx(tx.idf_value(3, 2))
 
 
+def test_terms_are_counted_within_each_row(spark, capsys):
+    df = spark.createDataFrame([(1, ["b", "a", "b", None, None]), (2, []), (3, None), (4, ["a"])], "id long, terms array<string>")
+    counts = tx.term_counts(df, "id", "terms")
+    assert {(r.id, r.term, r.tf) for r in counts.collect()} == {(1, "b", 2), (1, "a", 1), (1, None, 2), (4, "a", 1)}
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_distinct_senders_within_five_percent(spark, mid_dir):
     est = {r.day: r.n_senders for r in M.approx_distinct_senders(spark, mid_dir).collect()}
     raw = M.distinct_messages(spark, mid_dir).where(F.col("sender").isNotNull())
