@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +142,11 @@ def test_terms_are_counted_within_each_row(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
 
 
+def test_tf_idf_groups_nothing_by_message_and_term(spark, small_dir, capsys):
+    M.message_tf_idf(spark, small_dir).explain()
+    assert not re.search(r"keys=\[msg_id#\d+L?, ", capsys.readouterr().out)
+
+
 def test_distinct_senders_within_five_percent(spark, mid_dir):
     est = {r.day: r.n_senders for r in M.approx_distinct_senders(spark, mid_dir).collect()}
     raw = M.distinct_messages(spark, mid_dir).where(F.col("sender").isNotNull())
