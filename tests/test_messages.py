@@ -147,6 +147,11 @@ def test_tf_idf_groups_nothing_by_message_and_term(spark, small_dir, capsys):
     assert not re.search(r"keys=\[msg_id#\d+L?, ", capsys.readouterr().out)
 
 
+def test_token_frequencies_group_nothing_by_message_and_token(spark, small_dir, capsys):
+    M.token_frequencies(spark, small_dir).explain()
+    assert not re.search(r"keys=\[msg_id#\d+L?, ", capsys.readouterr().out)
+
+
 def test_distinct_senders_within_five_percent(spark, mid_dir):
     est = {r.day: r.n_senders for r in M.approx_distinct_senders(spark, mid_dir).collect()}
     raw = M.distinct_messages(spark, mid_dir).where(F.col("sender").isNotNull())
