@@ -82,10 +82,11 @@ def size_bands(size: int, percent: int) -> list[int]:
 def part_hashes(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of parts of a set; two sets that are alike share one.
 
-    Sets of a band that are alike differ in at most d elements. Of 2(d + 1)
-    parts, d + 2 or more are then equal in both, so d + 1 parts can be left out.
-    Those are the parts with the fewest uncommon n-grams: documents that merely
-    share a much-copied passage would agree in them.
+    Sets of a band that are alike differ in at most d elements, and are dealt over
+    2(d + 1) parts. This set differs in e elements at most, e <= d, from any that is
+    alike, so at most e of its parts are unequal, and the first e + 1 in an order that
+    all sets follow are enough. First come the parts with the most uncommon n-grams:
+    documents that merely share a much-copied passage would agree in the others.
     """
     found = []
     if len(common):
@@ -98,7 +99,8 @@ def part_hashes(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
         sums = np.zeros(2 * keep, np.uint64)
         np.add.at(sums, part, _mix(ngrams, _A))
         weight = np.bincount(part[rare], minlength=2 * keep)
-        best = np.lexsort((np.arange(2 * keep), sums, weight))[keep:]
+        needed = _differences(len(ngrams), min(top, len(ngrams) * 100 // percent), percent) + 1
+        best = np.lexsort((np.arange(2 * keep), sums, weight))[2 * keep - needed :]
         found.append(_mix(sums[best] + best.astype(np.uint64) * _B + np.uint64(top), _C))
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 

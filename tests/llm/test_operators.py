@@ -304,6 +304,16 @@ def test_pipeline_drops_near_copies_by_row(spark, small_dir):
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
 
 
+def test_numbered_rows_are_dropped_without_moving_texts(spark, capsys):
+    numbers = [0, 7, 8, 32767, 32768, 40000, (1 << 40) + 8, (3 << 40) + 32769]
+    docs = spark.createDataFrame([(n, f"text {n}") for n in numbers], "number long, text string")
+    dropped = spark.createDataFrame([(n,) for n in (7, 32768, (1 << 40) + 8)], "number long")
+    kept = corpus_pipeline._without_numbers(docs, "number", dropped)
+    assert sorted(r.number for r in kept.collect()) == [0, 8, 32767, 40000, (3 << 40) + 32769]
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_digest_of_kept_lines(spark, small_dir):
     rows = jobs.documents_without_repeated_lines(spark, small_dir).where("n_dropped = 0").collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
