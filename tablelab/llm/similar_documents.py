@@ -2,8 +2,9 @@
 
 1. Documents with equal sets form one class; one of each class goes on.
 2. Sets that are alike differ in few n-grams. Dealt by hash over more parts than
-   they can differ in, they agree in some part as a whole. Hashes of parts, made
-   for each band of set sizes, tell which documents may be alike.
+   they can differ in, they agree in some parts as a whole. Hashes of parts, made
+   for each band of set sizes, tell which documents may be alike. Each document is
+   looked up by its rarest parts, as those of much-copied passages tie too many.
 3. Documents tied by such hashes are compared tile by tile. A bitmap of each set
    bounds the overlap of two sets from above by counting bits; only pairs that
    pass, and are not linked through others yet, have their sorted n-grams
@@ -22,13 +23,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelab.llm.arrow_rows import map_column
+from tablelab.llm.bitmaps import likely_members
 from tablelab.llm.components import components
+from tablelab.llm.rare_values import tied_by_rare_values
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 #: Documents of one group that are compared in one task with as many others.
@@ -79,30 +81,25 @@ def size_bands(size: int, percent: int) -> list[int]:
     return bands
 
 
-def part_hashes(ngrams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set; two sets that are alike share one.
+def part_hashes(ngrams: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """For each band of set sizes: its largest size, how many parts it shares with any alike set, and hashes of its parts.
 
     Sets of a band that are alike differ in at most d elements, and are dealt over
-    2(d + 1) parts. This set differs in e elements at most, e <= d, from any that is
-    alike, so at most e of its parts are unequal, and the first e + 1 in an order that
-    all sets follow are enough. First come the parts with the most uncommon n-grams:
-    documents that merely share a much-copied passage would agree in the others.
+    more than d parts. This set differs in e elements at most, e <= d, from any that
+    is alike, so at most e of its parts are unequal. Parts without elements say
+    little and are left out, unless there may be no other equal ones.
     """
     found = []
-    if len(common):
-        rare = common[np.minimum(np.searchsorted(common, ngrams), len(common) - 1)] != ngrams
-    else:
-        rare = np.ones(len(ngrams), bool)
     for top in size_bands(len(ngrams), percent):
-        keep = _differences(top, top, percent) + 1
-        part = (_mix(ngrams, _C) % np.uint64(2 * keep)).astype(np.int64)
-        sums = np.zeros(2 * keep, np.uint64)
+        parts = _differences(top, top, percent) + 1
+        parts += parts // 4  # with as many parts as are needed, one equal part would do for the largest sets
+        part, sums = (_mix(ngrams, _C) % np.uint64(parts)).astype(np.int64), np.zeros(parts, np.uint64)
         np.add.at(sums, part, _mix(ngrams, _A))
-        weight = np.bincount(part[rare], minlength=2 * keep)
-        needed = _differences(len(ngrams), min(top, len(ngrams) * 100 // percent), percent) + 1
-        best = np.lexsort((np.arange(2 * keep), sums, weight))[2 * keep - needed :]
-        found.append(_mix(sums[best] + best.astype(np.uint64) * _B + np.uint64(top), _C))
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+        hashes = _mix(sums + np.arange(parts, dtype=np.uint64) * _B + np.uint64(top), _C).view(np.int64)
+        filled = np.bincount(part, minlength=parts) > 0
+        least = int(filled.sum()) - _differences(len(ngrams), min(top, len(ngrams) * 100 // percent), percent)
+        found.append((top, least, hashes[filled]) if least > 0 else (top, 1, hashes))
+    return found
 
 
 DIGEST = T.StructType([
@@ -110,54 +107,42 @@ DIGEST = T.StructType([
 ])
 
 
-def _digest(ngrams: np.ndarray) -> bytes | None:
+def digest(ngrams: np.ndarray) -> bytes | None:
+    """Tells different sets apart; a set without n-grams has none."""
     return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
 
 
-def _node(digest: bytes | None) -> int | None:
+def short_name(whole: bytes | None) -> int | None:
     """A short name for all documents with equal sets."""
-    return None if digest is None else int.from_bytes(digest[:8], "little", signed=True)
+    return None if whole is None else int.from_bytes(whole[:8], "little", signed=True)
 
 
 def _digests(texts: list, n: int) -> dict:
     sets = ngram_sets(texts, n)
-    equal = [_digest(s) for s in sets]
-    return {"n_ngrams": [len(s) for s in sets], "equal": equal, "node": [_node(e) for e in equal]}
+    equal = [digest(s) for s in sets]
+    return {"n_ngrams": [len(s) for s in sets], "equal": equal, "node": [short_name(e) for e in equal]}
 
 
-def _parts(batches: Iterator[pa.RecordBatch], sent: Broadcast, n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A row (node, part) for each part hash of each different set that a task meets."""
-    common, seen = sent.value, set()
+def _parts(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row (node, band, least, value) for each part hash of each different set that a task meets."""
+    seen = set()
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
-            nodes, parts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            found = [(np.empty(0, np.int64),) * 4]
             for ngrams in ngram_sets(batch.column(0).slice(at, 512).to_pylist(), n):
-                node = _node(_digest(ngrams))
+                node = short_name(digest(ngrams))
                 if node is not None and node not in seen:
                     seen.add(node)
-                    parts.append(part_hashes(ngrams, common, percent))
-                    nodes.append(np.full(len(parts[-1]), node))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (nodes, parts)], names=["node", "part"])
+                    for top, least, hashes in part_hashes(ngrams, percent):
+                        found.append((*(np.full(len(hashes), x) for x in (node, top, least)), hashes))
+            columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "band", "least", "value"])
 
 
-def common_ngrams(docs: DataFrame, text: str, n: int, sample: int = 4000, least: int = 12) -> np.ndarray:
-    """N-grams found in ``least`` or more of about ``sample`` texts, or of a fixed share of the texts if that is more.
-
-    The share is such that a passage of ``TILE`` texts is expected twice ``least``
-    times, however many texts there are; fewer texts are compared in one tile
-    anyway. They only steer which parts are compared, so the sample has no
-    influence on what is found.
-    """
-    every = max(1, min(docs.count() // sample, TILE // (2 * least)))
-    some = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0).select(text).distinct()
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for s in ngram_sets(batch.column(0).to_pylist(), n):
-                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], names=["ngram"])
-
-    counts = some.mapInArrow(hashes, "ngram long").groupBy("ngram").count().where(F.col("count") >= least)
-    return np.sort(np.array([row["ngram"] for row in counts.collect()], np.int64).view(np.uint64))
+def ties(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """Ties (``a``, ``b``) between sets of n-grams, named by their digests, that connect all that are alike."""
+    parts = docs.select(text).mapInArrow(lambda batches: _parts(batches, n, percent), "node long, band long, least long, value long")
+    return tied_by_rare_values(parts)
 
 
 def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent: int) -> list[tuple]:
@@ -230,24 +215,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     empty result.
     """
     own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    common = own.sparkSession.sparkContext.broadcast(common_ngrams(own, "text", n))
     digests = map_column(own, "text", ["doc_id"], lambda: partial(_digests, n=n), DIGEST).checkpoint()
     classes = digests.where("equal is not null and doc_id is not null").groupBy("equal").agg(
         F.min("doc_id").alias("head"), F.first("node").alias("set")
     )
-    texts = own.where("doc_id is not null").select("text")
-    parts = texts.mapInArrow(lambda batches: _parts(batches, common, n, percent), "node long, part long")
-    parts = parts.repartition("part")  # both uses read the same shuffled rows
-    shared = parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    tied = parts.join(shared.select("part", "first"), "part").where("node != first").select("node", "first")
-    groups = components(tied, "node", "first")
+    groups = components(ties(own.where("doc_id is not null"), "text", n, percent))
     groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct())
     groups = groups.join(classes, F.col("node") == F.col("set")).select(F.col("head").alias("node"), "component").checkpoint()
 
     tiles = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("blocks"))
     dealt = groups.join(tiles, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.select("component", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = own.join(dealt, own["doc_id"] == dealt["node"]).select(
+    likely = likely_members(own, "doc_id", groups.select("node"))
+    rows = likely.join(dealt, likely["doc_id"] == dealt["node"]).select(
         F.col("component").alias("group"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
         (F.col("own") > F.col("other")).cast("int").alias("side"), F.col("node").alias("key"), "text",
     )

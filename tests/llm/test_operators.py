@@ -236,8 +236,12 @@ def test_similar_documents_match_all_pairs(spark):
 def test_common_passages_are_known_in_large_tables(spark):
     shared = F.when(F.col("id") < similar_documents.TILE, F.lit("a passage that many share ")).otherwise(F.lit(""))
     docs = spark.range(40_000).select(F.concat(shared, F.col("id").cast("string")).alias("text"))
-    common = similar_documents.common_ngrams(docs, "text", 3, sample=40)
-    assert set(similar_documents.ngram_sets(["a passage that many share"], 3)[0]) <= set(common)
+    assert similar_documents.ties(docs, "text", 3, 90).count() == 0
+    # Made-up texts, half of them the same passage: it is known as common wherever it stands, and ties nothing.
+    words = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.when(i < 50, i).otherwise(F.xxhash64("id", i)).cast("string"))
+    halves = spark.range(3000).select(F.array_join(words, " ").alias("text"))
+    assert similar_documents.ties(halves, "text", 3, 90).count() == 0
+    assert similar_documents.ties(halves.union(halves.limit(1).select(F.concat("text", F.lit(" x")))), "text", 3, 90).count() == 1
 
 
 def test_tiles_of_two_blocks_compare_across_only():
