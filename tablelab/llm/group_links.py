@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.llm.bitmaps import likely_members
 from tablelab.llm.components import components
 from tablelab.operators.joins import join_lookup
 
 #: Takes texts, the label of what each is known to be linked with, and its side; returns positions of linked pairs.
 Linker = Callable[[list[str], list[int], list[int]], list[tuple[int, int]]]
+#: Documents of one group that are compared in one task.
+TILE = 4000
 
 
 def _compared(texts: DataFrame, rows: DataFrame, link: Linker) -> DataFrame:
@@ -40,7 +43,7 @@ def _compared(texts: DataFrame, rows: DataFrame, link: Linker) -> DataFrame:
     return tiles.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int = 4000, pivots: int = 20) -> DataFrame:
+def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int = TILE, pivots: int = 20) -> DataFrame:
     """Links ``a``, ``b`` that tie together all documents of a group that are linked, directly or through others.
 
     ``texts`` holds ``doc_id`` and ``text``, ``groups`` a ``node`` (such an id)
@@ -51,6 +54,7 @@ def links_in_groups(texts: DataFrame, groups: DataFrame, link: Linker, tile: int
     every other block. So a group of very many copies costs little more than one
     look at each, and no pair is left out.
     """
+    texts = likely_members(texts, "doc_id", groups.select("node"))
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("blocks"))
     dealt = join_lookup(groups, sizes, ["component"]).select(
         F.col("component").alias("group"), "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")

@@ -9,14 +9,13 @@ how alike the sets are.
 2. Inverted lists tell which documents retain the same value. Alike documents
    share at least a known number of values, so each needs to be looked up by its
    rarest ones only: values of much-copied passages are seldom among these.
-3. Documents tied by lists form groups. Within them the estimate is taken for
+3. Documents tied by lists form groups; large ones are divided by the full sets. Within them the estimate is taken for
    pairs not linked through others yet, and where it is high enough, the full sets
    are intersected.
 """
 
 from __future__ import annotations
 
-import hashlib
 from functools import partial
 from math import comb
 
@@ -27,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelab.llm.arrow_rows import map_column
+from tablelab.llm.bitmaps import likely_members
 from tablelab.llm.components import components
-from tablelab.llm.group_links import links_in_groups
-from tablelab.llm.similar_documents import ngram_sets
+from tablelab.llm.group_links import TILE, links_in_groups
+from tablelab.llm.rare_values import tied_by_rare_values
+from tablelab.llm.similar_documents import digest, ngram_sets, short_name, ties
+from tablelab.operators.joins import join_lookup
 
 #: Chance that two documents just alike enough share fewer values than is asked for.
 MISSED = 1e-12
@@ -86,33 +88,43 @@ def linked_pairs(texts: list[str], labels: list[int], sides: list[int], n: int,
 
 
 SKETCH = T.StructType([
-    T.StructField("n_shingles", T.LongType()), T.StructField("equal", T.BinaryType()), T.StructField("sketch", T.ArrayType(T.LongType()))
+    T.StructField("n_shingles", T.LongType()), T.StructField("equal", T.BinaryType()), T.StructField("node", T.LongType()),
+    T.StructField("sketch", T.ArrayType(T.LongType())),
 ])
 
 
 def _sketch(texts: list, n: int, k: int) -> dict:
     sets = ngram_sets(texts, n)
+    equal = [digest(s) for s in sets]
     return {
-        "n_shingles": [len(s) for s in sets],
-        "equal": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+        "n_shingles": [len(s) for s in sets], "equal": equal, "node": [short_name(e) for e in equal],
         "sketch": pa.array([s[:k].view(np.int64) for s in sets], pa.list_(pa.int64())),
     }
 
 
-def tied_by_rare_values(classes: DataFrame, percent: int, k: int) -> DataFrame:
+def sketch_ties(classes: DataFrame, percent: int, k: int) -> DataFrame:
     """Ties (``a``, ``b``) that connect all ``classes`` (head, sketch) that share enough retained values."""
-    lists = classes.select("head", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = lists.groupBy("value").agg(F.count(F.lit(1)).alias("holders"), F.min("head").alias("first")).where("holders > 1")
-    held = lists.join(shared, "value").groupBy("head").agg(
-        F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("holders", "value", "first"))).alias("held")
-    )
-    # Of the values in order of their holders, two alike sketches share one among the first size - least + 1.
-    # Those that no other document holds come first and take up places.
-    least = F.least(F.lit(least_shared(k, percent)), F.ceil(F.col("size") * percent / 100))
-    places = F.greatest(F.lit(0), F.size("held") - least + 1).cast("int")
-    return held.select("head", F.explode(F.array_distinct(F.slice("held", F.lit(1), places)["first"])).alias("first")).where(
-        "head != first"
-    ).select(F.col("head").alias("a"), F.col("first").alias("b"))
+    least = F.least(F.lit(least_shared(k, percent)), F.ceil(F.size("sketch") * percent / 100))
+    return tied_by_rare_values(classes.select(
+        F.col("head").alias("node"), F.lit(0).alias("band"), least.alias("least"), F.explode("sketch").alias("value")
+    ))
+
+
+def divided(groups: DataFrame, texts: DataFrame, classes: DataFrame, n: int, percent: int, tile: int = TILE) -> DataFrame:
+    """``groups`` (node, component), those of more than ``tile`` documents divided by their full sets.
+
+    Sketches are small, and documents that have half their text in common can be
+    tied by them. Such ties add up to groups that grow with the table.
+    """
+    sizes = groups.groupBy("component").agg((F.count(F.lit(1)) > tile).alias("large"))
+    sized = join_lookup(groups, sizes, ["component"]).checkpoint()
+    small, large = (sized.where(which).select("node", "component") for which in ("not large", "large"))
+    if large.isEmpty():
+        return groups
+    finer = components(ties(likely_members(texts, "doc_id", large.select("node")), "text", n, percent))
+    finer = finer.union(finer.select(F.col("component").alias("node"), "component").distinct())
+    named = classes.join(finer, classes["set"] == finer["node"]).select(F.col("head").alias("node"), finer["component"])
+    return small.union(named.join(large.select("node").distinct(), "node")).checkpoint()
 
 
 def sketched_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, k: int = 48) -> DataFrame:
@@ -128,10 +140,11 @@ def sketched_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     own = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = map_column(own, "text", ["doc_id"], lambda: partial(_sketch, n=n, k=k), SKETCH).checkpoint()
     classes = sketches.where("equal is not null and doc_id is not null").groupBy("equal").agg(
-        F.min("doc_id").alias("head"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("head"), F.first("sketch").alias("sketch"), F.first("node").alias("set")
     )
-    groups = components(tied_by_rare_values(classes, percent, k))
+    groups = components(sketch_ties(classes, percent, k))
     groups = groups.union(groups.select(F.col("component").alias("node"), "component").distinct()).checkpoint()
+    groups = divided(groups, own.where("doc_id is not null"), classes, n, percent)
     linked = components(links_in_groups(own, groups, partial(linked_pairs, n=n, percent=percent, k=k)))
     heads = classes.select("equal", "head").join(linked, F.col("head") == F.col("node"), "left")
     found = sketches.select("doc_id", "n_shingles", "equal").join(

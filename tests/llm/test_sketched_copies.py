@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tablelab.llm import group_links, sketched_copies
+from tablelab.llm import group_links, similar_documents, sketched_copies
 from tablelab.llm.components import components
 
 
@@ -84,3 +84,16 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows if r.doc_id) == [(3, 3, True), (3, 3, True), (5, 3, False)]
     assert [(r.component_id, r.kept) for r in rows if r.doc_id is None] == [(None, None)]
     assert sketched_copies.sketched_copies(docs.limit(0)).count() == 0
+
+
+def test_large_groups_are_divided_where_documents_only_share_a_passage(spark):
+    texts = [" ".join([*(f"p{i}" for i in range(60)), *(f"{d // 2}-{i}" for i in range(60)), f"end{d}"]) for d in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names = [similar_documents.short_name(similar_documents.digest(s)) for s in similar_documents.ngram_sets(texts, 3)]
+    classes = spark.createDataFrame(list(enumerate(names)), "head long, set long")
+    groups = spark.createDataFrame([(i, 0) for i in range(40)], "node long, component long")
+    rows = sketched_copies.divided(groups, docs, classes, 3, 85, tile=30).collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.component, []).append(r.node)
+    assert sorted(map(sorted, found.values())) == [[d, d + 1] for d in range(0, 40, 2)]
