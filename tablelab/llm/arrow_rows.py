@@ -26,20 +26,28 @@ def map_column(
     """One row for each row of ``df``: the columns ``keep``, then ``fields`` computed from ``column``.
 
     ``start`` runs once in each task and returns the function that turns a list
-    of values into a dictionary with a list or Arrow array for each field.
+    of values into a dictionary with a list or Arrow array for each field. A
+    ``column`` that is kept, or is a field of a kept one (``row.text``), is read
+    from there, so that long texts are sent to Python once only.
     """
     if clash := {f.name.lower() for f in fields} & {k.lower() for k in keep}:
         raise ValueError(f"columns that are kept and computed: {sorted(clash)}")
-    value = unused_name(df, "value_")
-    source = df.select(*[df[k] for k in keep], df[column].alias(value))
+    outer, _, field = column.partition(".")
+    known = outer in keep and (not field or field in getattr(df.schema[outer].dataType, "names", []))
+    source = df.select(*[df[k] for k in keep], *([] if known else [df[column].alias(unused_name(df, "value_"))]))
     schema = T.StructType([*(df.schema[k] for k in keep), *fields])
+    at_value = keep.index(outer) if known else len(keep)
+
+    def values(part: pa.RecordBatch) -> list:
+        whole = part.column(at_value)
+        return (whole.field(field) if known and field else whole).to_pylist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                found = compute(part.column(len(keep)).to_pylist())
+                found = compute(values(part))
                 columns = [part.column(i) for i in range(len(keep))] + [found[f.name] for f in fields]
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c, ARROW[f.dataType.simpleString()])

@@ -146,12 +146,12 @@ def find_benchmark_text(
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     parts = item_blocks(items, block_bytes)
     blocks = len(parts)
-    found = docs.select(*keep, F.col(text).alias("text_"))
+    found = docs if blocks == 1 else docs.select(*keep, F.col(text).alias("text_"))
     for block, part in enumerate(parts):
         sent = docs.sparkSession.sparkContext.broadcast(tuple(tuple(row) for row in part.collect()))
         start = partial(_search, sent, window)
         if block == 0:
-            found = map_column(found, "text_", keep if blocks == 1 else [*keep, "text_"], start, HITS)
+            found = map_column(found, *((text, keep) if blocks == 1 else ("text_", [*keep, "text_"])), start, HITS)
             continue
         before = found.select(*keep, "text_", F.struct("hits", "items").alias("before_"))
         found = map_column(before, "text_", [*keep, "text_", "before_"], start, HITS).select(

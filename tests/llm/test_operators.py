@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -21,6 +22,7 @@ from tablelab.llm import (
     benchmark_leaks, jobs, nearest_vectors, page_examples, page_text, personal_data, pieces, repeated_lines, sharding, similar_documents,
     token_files, toxicity,
 )
+from tablelab.llm.arrow_rows import map_column
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WORDS = "river Bridge water ÉTÉ dam boat night 42 spring old".split()
@@ -353,3 +355,13 @@ def test_long_texts_take_time_in_proportion(spark):
     page = page_text.read_page("<p>text</p>" + "<a " * 300_000)
     assert [t for _, t in page.texts if t.strip()] == ["text"]
     assert time.monotonic() - start < 30
+
+
+def test_a_kept_text_is_sent_to_python_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "two words"), (2, None), (3, "")], "id long, text string")
+    rows = rows.select(F.struct("id", "text").alias("row"))
+    length = T.StructType([T.StructField("length", T.LongType())])
+    found = map_column(rows, "row.text", ["row"], lambda: lambda texts: {"length": [len(t or "") for t in texts]}, length)
+    found.explain()
+    assert "value_" not in capsys.readouterr().out
+    assert sorted(found.select("row.id", "row.text", "length").collect()) == [(1, "two words", 9), (2, None, 0), (3, "", 0)]
