@@ -145,6 +145,25 @@ def ties(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     return tied_by_rare_values(parts)
 
 
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap for each set, in which a bit is set if an odd number of n-grams falls on it.
+
+    N-grams that only one of two sets holds number at least as many as the bits that differ.
+    """
+    width = min(4096, max(64, 1 << max(map(len, sets), default=0).bit_length()))
+    bits = np.zeros((len(sets), width // 64), np.uint64)
+    for row, ngrams in enumerate(sets):
+        fallen = np.bincount((_mix(ngrams, _B) % np.uint64(width)).astype(np.int64), minlength=width)
+        bits[row] = np.packbits((fallen % 2).astype(np.uint8)).view(np.uint64)
+    return bits
+
+
+def not_too_different(i: int, others: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose set may be alike that of ``i``, as far as their bitmaps tell."""
+    apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
+    return others[apart <= (sizes[others] + sizes[i]) * (100 - percent) // (100 + percent)]
+
+
 def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent: int) -> list[tuple]:
     """Links that tie together all documents of a tile that are alike, directly or through others.
 
@@ -153,12 +172,7 @@ def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent:
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     side = np.array([sides[i] for i in order])
-    width = max(64, 1 << int(sizes.max()).bit_length()) if len(sizes) else 64
-    width = min(width, 4096)
-    bits = np.zeros((len(order), width // 64), np.uint64)
-    for row, i in enumerate(order):  # a bit is set if an odd number of n-grams falls on it
-        fallen = np.bincount((_mix(sets[i], _B) % np.uint64(width)).astype(np.int64), minlength=width)
-        bits[row] = np.packbits((fallen % 2).astype(np.uint8)).view(np.uint64)
+    bits = parity_bits([sets[i] for i in order])
     group = np.arange(len(order))
     both, links = len(set(sides)) > 1, []
     for i in range(len(order)):
@@ -166,9 +180,7 @@ def links_in_tile(keys: list, sides: list[int], sets: list[np.ndarray], percent:
         open_ = np.flatnonzero((group[i + 1 : end] != group[i]) & ((side[i + 1 : end] != side[i]) | (not both))) + i + 1
         if not len(open_):
             continue
-        # N-grams that only one of the sets holds number at least as many as the bits that differ.
-        apart = np.bitwise_count(bits[open_] ^ bits[i]).sum(axis=1)
-        for j in open_[apart <= (sizes[open_] + sizes[i]) * (100 - percent) // (100 + percent)]:
+        for j in not_too_different(i, open_, bits, sizes, percent):
             if group[i] == group[j]:
                 continue
             a, b = sets[order[i]], sets[order[j]]

@@ -9,9 +9,10 @@ how alike the sets are.
 2. Inverted lists tell which documents retain the same value. Alike documents
    share at least a known number of values, so each needs to be looked up by its
    rarest ones only: values of much-copied passages are seldom among these.
-3. Documents tied by lists form groups; large ones are divided by the full sets. Within them the estimate is taken for
-   pairs not linked through others yet, and where it is high enough, the full sets
-   are intersected.
+3. Documents tied by lists form groups; large ones are divided by the full sets.
+   Within them the estimate is taken for pairs not linked through others yet whose
+   bitmaps do not tell them apart, and where it is high enough, the full sets are
+   intersected.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tablelab.llm.bitmaps import likely_members
 from tablelab.llm.components import components
 from tablelab.llm.group_links import TILE, links_in_groups
 from tablelab.llm.rare_values import tied_by_rare_values
-from tablelab.llm.similar_documents import digest, ngram_sets, short_name, ties
+from tablelab.llm.similar_documents import digest, ngram_sets, not_too_different, parity_bits, short_name, ties
 from tablelab.operators.joins import join_lookup
 
 #: Chance that two documents just alike enough share fewer values than is asked for.
@@ -68,10 +69,12 @@ def linked_pairs(texts: list[str], labels: list[int], sides: list[int], n: int,
     sketches = np.full((len(order), k), np.iinfo(np.uint64).max, np.uint64)
     for row, i in enumerate(order):
         sketches[row, : min(k, len(sets[i]))] = sets[i][:k]
+    bits = parity_bits([sets[i] for i in order])
     across, least, links = len(set(sides)) > 1, least_shared(k, percent), []
     for i in range(len(order)):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
         open_ = np.flatnonzero((label[i + 1 : end] != label[i]) & ((side[i + 1 : end] != side[i]) | (not across))) + i + 1
+        open_ = not_too_different(i, open_, bits, sizes, percent)
         if not len(open_):
             continue
         # Sketches of small sets hold all of them, and alike sets then share this part of the smaller one.

@@ -97,3 +97,14 @@ def test_large_groups_are_divided_where_documents_only_share_a_passage(spark):
     for r in rows:
         found.setdefault(r.component, []).append(r.node)
     assert sorted(map(sorted, found.values())) == [[d, d + 1] for d in range(0, 40, 2)]
+
+
+def test_bitmaps_tell_apart_texts_that_share_most_of_a_passage():
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join([*words[:110], *(f"{d}-{i}" for i in range(40))]) for d in range(200)] + [" ".join(words), " ".join([*words[:-1], "end"])]
+    sets = similar_documents.ngram_sets(texts, 3)
+    bits, sizes = similar_documents.parity_bits(sets), np.array([len(s) for s in sets])
+    left = [similar_documents.not_too_different(i, np.arange(i + 1, len(sets)), bits, sizes, 85).tolist() for i in range(len(sets))]
+    assert left[200] == [201]
+    assert sum(map(len, left)) == 1
+    assert sketched_copies.linked_pairs(texts, list(range(len(texts))), [0] * len(texts), 3, 85, 48) == [(200, 201)]
